@@ -22,15 +22,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     In local mode an unset value is replaced by a fresh temporary folder, so
     single-machine runs and tests work without configuration.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="sieve-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
@@ -41,7 +41,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8,
-                  app_name: str = "sieve") -> SparkSession:
+                  app_name: str = "sieve", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE on, no UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -54,6 +54,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
         .config("spark.driver.memory", os.environ.get("SIEVE_DRIVER_MEMORY", "16g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -21,9 +21,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app_name="sieve-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sieve-test-ckpt-"))
+    session = local_session(cores=8, shuffle_partitions=8, app_name="sieve-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="sieve-test-ckpt-"))
     yield session
 
 
