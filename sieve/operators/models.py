@@ -9,6 +9,7 @@ live on the driver.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -159,10 +160,8 @@ def tree_debug_text(model: DecisionTreeClassificationModel) -> list[str]:
     """The tree as indented if/else lines; the first line names the model
     without its random uid, so the text is repeatable."""
     lines = model.toDebugString.splitlines()
-    if lines and lines[0].startswith("DecisionTreeClassificationModel"):
-        head = lines[0]
-        rest = head.split(":", 1)[1] if ":" in head else ""
-        lines[0] = "DecisionTreeClassificationModel:" + rest
+    if lines:
+        lines[0] = re.sub(r"uid=[^,]*,\s*", "", lines[0])
     return lines
 
 
