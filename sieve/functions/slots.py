@@ -26,6 +26,9 @@ def slot_end(file_name: Column) -> Column:
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
-    """(later - earlier) in fractional hours, for UTC wall-clock timestamps."""
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return micros / F.lit(3.6e9)
+    """(later - earlier) in fractional hours, for UTC wall-clock timestamps.
+
+    Computed on the wall-clock values themselves, so the session time zone
+    (and its daylight-saving shifts) never enters.
+    """
+    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(3.6e9)
