@@ -33,7 +33,7 @@ def read_landing_text(spark: SparkSession, path: str, *,
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
         # position of the row within its task, which reads one split in order
-        F.bitwise_and(F.monotonically_increasing_id(), F.lit(_LOW_BITS)).alias("_pos"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)).alias("_pos"),
     )
     order = Window.partitionBy("file_name").orderBy("_block", "_pos")
     return raw.select(
