@@ -1,6 +1,6 @@
 """Elastic-net logistic regression jobs over the parsed capture lines.
 
-The reference model: binary logistic regression with intercept on
+The standard model: binary logistic regression with intercept on
 standardised features, penalty 0.3 with L1 share 0.8, at most 10 iterations,
 tolerance 1e-6. The score is the probability of label 1.0. The threshold is
 tuned on each seed's training rows (highest F1 of class 1.0 for
@@ -21,7 +21,7 @@ from sieve.plans.context import catalog_names, lines_holdout, points_holdout
 from sieve.plans.trees import valid_points
 from sieve.session import scratch_path
 
-REFERENCE_LOGREG = LogRegParams()
+STANDARD_LOGREG = LogRegParams()
 
 
 def _names(spark: SparkSession, base: str) -> list[str]:
@@ -29,21 +29,21 @@ def _names(spark: SparkSession, base: str) -> list[str]:
 
 
 def logreg_coefficients(spark: SparkSession, base: str) -> DataFrame:
-    model = lines_holdout(spark, base).logreg(0, REFERENCE_LOGREG)
+    model = lines_holdout(spark, base).logreg(0, STANDARD_LOGREG)
     return models.coefficients(spark, model, _names(spark, base))
 
 
 def logreg_coefficients_by_seed(spark: SparkSession, base: str) -> DataFrame:
     h = lines_holdout(spark, base)
     names = _names(spark, base)
-    fitted = h.fit_all(lambda s: h.logreg(s, REFERENCE_LOGREG), SEEDS)
+    fitted = h.fit_all(lambda s: h.logreg(s, STANDARD_LOGREG), SEEDS)
     rows = [(int(s), term, w) for s, m in zip(SEEDS, fitted)
             for term, _, w in models.coefficient_rows(m, names)]
     return spark.createDataFrame(rows, "seed bigint, term string, weight double")
 
 
 def logreg_objective_history(spark: SparkSession, base: str) -> DataFrame:
-    return models.objective_history(spark, lines_holdout(spark, base).logreg(0, REFERENCE_LOGREG))
+    return models.objective_history(spark, lines_holdout(spark, base).logreg(0, STANDARD_LOGREG))
 
 
 def _score_summary(scored: DataFrame) -> DataFrame:
@@ -53,16 +53,16 @@ def _score_summary(scored: DataFrame) -> DataFrame:
 
 def logreg_training_score_summary(spark: SparkSession, base: str) -> DataFrame:
     h = lines_holdout(spark, base)
-    return _score_summary(h.logreg_scores(0, REFERENCE_LOGREG, "train"))
+    return _score_summary(h.logreg_scores(0, STANDARD_LOGREG, "train"))
 
 
 def logreg_test_score_summary(spark: SparkSession, base: str) -> DataFrame:
     h = lines_holdout(spark, base)
-    return _score_summary(h.logreg_scores(0, REFERENCE_LOGREG, "test"))
+    return _score_summary(h.logreg_scores(0, STANDARD_LOGREG, "test"))
 
 
 def _seed0_curve(spark: SparkSession, base: str) -> DataFrame:
-    return lines_holdout(spark, base).training_curves([0], REFERENCE_LOGREG)
+    return lines_holdout(spark, base).training_curves([0], STANDARD_LOGREG)
 
 
 def logreg_training_roc(spark: SparkSession, base: str) -> DataFrame:
@@ -74,22 +74,22 @@ def logreg_f_measure_curve(spark: SparkSession, base: str) -> DataFrame:
 
 
 def logreg_training_auc(spark: SparkSession, base: str) -> DataFrame:
-    pts = lines_holdout(spark, base).training_curves(SEEDS, REFERENCE_LOGREG)
+    pts = lines_holdout(spark, base).training_curves(SEEDS, STANDARD_LOGREG)
     auc = curves.auc_from_points(pts, ["seed"])
     return auc.select("seed", (F.col("n_pos") + F.col("n_neg")).alias("n_train"), "auc")
 
 
 def logreg_best_threshold(spark: SparkSession, base: str) -> DataFrame:
-    return lines_holdout(spark, base).tuned_thresholds(SEEDS, REFERENCE_LOGREG).select(
+    return lines_holdout(spark, base).tuned_thresholds(SEEDS, STANDARD_LOGREG).select(
         "seed", "threshold", "max_f_measure", "n_at_max")
 
 
 def logreg_tuned_predictions(spark: SparkSession, base: str) -> DataFrame:
-    return lines_holdout(spark, base).tuned_predictions(0, REFERENCE_LOGREG)
+    return lines_holdout(spark, base).tuned_predictions(0, STANDARD_LOGREG)
 
 
 def logreg_inclusive_vs_strict(spark: SparkSession, base: str) -> DataFrame:
-    r = lines_holdout(spark, base).logreg_results(SEEDS, REFERENCE_LOGREG)
+    r = lines_holdout(spark, base).logreg_results(SEEDS, STANDARD_LOGREG)
     return r.select("seed", "threshold", "n_test", "n_correct_strict", "n_correct_inclusive",
                     "accuracy_strict", "accuracy_inclusive")
 
@@ -107,10 +107,10 @@ def roc_preview(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
 
 def logreg_summary_binned_curves(spark: SparkSession, base: str) -> DataFrame:
     """The seed-0 training summary's own binned ROC and F-measure curves."""
-    return models.summary_binned_curves(lines_holdout(spark, base).logreg(0, REFERENCE_LOGREG))
+    return models.summary_binned_curves(lines_holdout(spark, base).logreg(0, STANDARD_LOGREG))
 
 
-def logreg_results(h, seeds=SEEDS, params: LogRegParams = REFERENCE_LOGREG) -> DataFrame:
+def logreg_results(h, seeds=SEEDS, params: LogRegParams = STANDARD_LOGREG) -> DataFrame:
     r = h.logreg_results(seeds, params)
     return with_result_line(r.select("seed", "n_test", "n_correct", "accuracy", "threshold"))
 
@@ -127,7 +127,7 @@ def logreg_holdout_table_job(spark: SparkSession, base: str) -> DataFrame:
     """The ten-seed tuned logistic holdout on the labeled_points table."""
     good, bad = valid_points(spark, base)
     h = points_holdout(spark, base, good)
-    r = h.logreg_results(SEEDS, REFERENCE_LOGREG)
+    r = h.logreg_results(SEEDS, STANDARD_LOGREG)
     n_bad = bad.count()
     return r.select("seed", F.lit(n_bad).cast("bigint").alias("n_rejected"), "n_test",
                     "n_correct", "accuracy", "threshold")

@@ -1,6 +1,6 @@
 """Decision-tree jobs over the parsed capture lines (and labelled tables).
 
-The reference tree: gini impurity, depth at most 5, at most 32 bins, at
+The standard tree: gini impurity, depth at most 5, at most 32 bins, at
 least one row per leaf, no minimum gain and a fixed tree seed. Seeds 0-9
 select the hash splits.
 """
@@ -22,10 +22,10 @@ from sieve.plans.context import catalog_names, lines_holdout, points_holdout, va
 from sieve.session import checkpoint_root, scratch_path
 from sieve.sources import tables
 
-REFERENCE_TREE = TreeParams()
+STANDARD_TREE = TreeParams()
 
 
-def tree_results(h: Holdout, seeds=SEEDS, params: TreeParams = REFERENCE_TREE) -> DataFrame:
+def tree_results(h: Holdout, seeds=SEEDS, params: TreeParams = STANDARD_TREE) -> DataFrame:
     """Per seed: n_test, n_correct, accuracy and the result line."""
     r = h.tree_results(seeds, params)
     return with_result_line(r.select("seed", F.col("n").alias("n_test"), "n_correct", "accuracy"))
@@ -41,19 +41,19 @@ def tree_holdout_text_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tree_fit_training_accuracy(spark: SparkSession, base: str) -> DataFrame:
-    r = lines_holdout(spark, base).tree_results(SEEDS, REFERENCE_TREE, which="train")
+    r = lines_holdout(spark, base).tree_results(SEEDS, STANDARD_TREE, which="train")
     return r.select("seed", F.col("n").alias("n_train"), "n_correct", "accuracy")
 
 
 def tree_test_predictions(spark: SparkSession, base: str) -> DataFrame:
-    return lines_holdout(spark, base).tree_predictions(0, REFERENCE_TREE).select(
+    return lines_holdout(spark, base).tree_predictions(0, STANDARD_TREE).select(
         "line_id", "label", "prediction")
 
 
 def tree_prediction_preview(spark: SparkSession, base: str) -> DataFrame:
     """The ten seed-0 test lines with the smallest line_id, with features."""
     h = lines_holdout(spark, base)
-    preds = h.tree_predictions(0, REFERENCE_TREE, keep=["line_id", "label", "features"])
+    preds = h.tree_predictions(0, STANDARD_TREE, keep=["line_id", "label", "features"])
     top = preds.orderBy("line_id").limit(10)
     from pyspark.ml.functions import vector_to_array
     return top.select("line_id", "prediction", "label",
@@ -61,21 +61,21 @@ def tree_prediction_preview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tree_node_table(spark: SparkSession, base: str) -> DataFrame:
-    model = lines_holdout(spark, base).tree(0, REFERENCE_TREE)
+    model = lines_holdout(spark, base).tree(0, STANDARD_TREE)
     names = [r["name"] for r in catalog_names(spark, base).orderBy("pos").collect()]
     return models.tree_nodes(spark, model, names)
 
 
 def tree_debug_description(spark: SparkSession, base: str) -> DataFrame:
     """The seed-0 tree as indented if/else text, one row per line."""
-    model = lines_holdout(spark, base).tree(0, REFERENCE_TREE)
+    model = lines_holdout(spark, base).tree(0, STANDARD_TREE)
     lines = models.tree_debug_text(model)
     return spark.createDataFrame([(i + 1, t) for i, t in enumerate(lines)],
                                  "line_no int, text string")
 
 
 def tree_test_error(spark: SparkSession, base: str) -> DataFrame:
-    r = lines_holdout(spark, base).tree_results(SEEDS, REFERENCE_TREE)
+    r = lines_holdout(spark, base).tree_results(SEEDS, STANDARD_TREE)
     return r.select("seed", F.col("n").alias("n_test"),
                     error_rate(F.col("accuracy")).alias("test_error"))
 
@@ -97,7 +97,7 @@ def save_seed0_tree(spark: SparkSession, base: str) -> str:
     from sieve.functions.split import is_train
     named, names = _named_lines(spark, base)
     train = named.where(is_train(F.col("line_id"), 0))
-    model = models.fit_assembled_tree(train, names, REFERENCE_TREE)
+    model = models.fit_assembled_tree(train, names, STANDARD_TREE)
     return models.save_model(model, saved_tree_path(spark, base))
 
 
@@ -111,7 +111,7 @@ def tree_model_save_reload(spark: SparkSession, base: str) -> DataFrame:
 
 
 def per_sensor_tree_models(spark: SparkSession, base: str) -> DataFrame:
-    """One reference tree per sensor, fit on its seed-0 training lines.
+    """One standard tree per sensor, fit on its seed-0 training lines.
 
     Sensors whose training lines lack a class are skipped. Each fit is a
     distributed Spark ML job; fits run a few at a time.
@@ -131,7 +131,7 @@ def per_sensor_tree_models(spark: SparkSession, base: str) -> DataFrame:
 
     def fit_one(sensor: str):
         train = data.where((F.col("sensor_id") == sensor) & flag)
-        return sensor, models.fit_tree(train, REFERENCE_TREE)
+        return sensor, models.fit_tree(train, STANDARD_TREE)
 
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -171,7 +171,7 @@ def tree_holdout_table_job(spark: SparkSession, base: str) -> DataFrame:
     """The ten-seed tree holdout on the labeled_points table."""
     good, bad = valid_points(spark, base)
     h = points_holdout(spark, base, good)
-    r = h.tree_results(SEEDS, REFERENCE_TREE)
+    r = h.tree_results(SEEDS, STANDARD_TREE)
     n_bad = bad.count()
     return r.select("seed", F.lit(n_bad).cast("bigint").alias("n_rejected"),
                     F.col("n").alias("n_test"), "n_correct", "accuracy")

@@ -36,6 +36,7 @@ def test_landing_text_line_numbers(spark):
 
 
 def _lines(n_files: int, per_file: int):
+    """Made-up capture lines for the test: some late files, some bad lines."""
     rows, lid = [], 0
     for f in range(n_files):
         day = 1 + f // 4
@@ -87,6 +88,7 @@ def test_parse_stream_resumes_without_loss_or_duplicates(spark):
 def test_verdict_merge_is_idempotent(spark):
     from sieve.operators import verdicts
     work = tempfile.mkdtemp(prefix="verdicts-")
+    # made-up verdicts for the test: a repeated delivery, a re-score, nulls
     rows = [(1, 10, "d", "2026-10-01 00:00:00", 0.2, 1.0), (2, 10, "d", "2026-10-02 00:00:00", 0.9, 0.0),
             (2, 10, "d", "2026-10-02 00:00:00", 0.9, 0.0), (3, 11, "d", "2026-10-01 00:00:00", None, 1.0),
             (4, 11, "e", "2026-10-03 00:00:00", 0.5, None)]
