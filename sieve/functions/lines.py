@@ -30,9 +30,12 @@ DEFAULT_WIDTH = 41
 REASONS = ("blank", "width", "not_numeric", "not_finite")
 
 
+_WS_CHARS = "".join(chr(i) for i in range(0x21))
+
+
 def trim_ws(c: Column) -> Column:
     """Trim characters at or below U+0020 from both ends."""
-    return F.regexp_replace(c, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(c, F.lit(_WS_CHARS))
 
 
 def is_blank(value: Column) -> Column:
@@ -76,14 +79,20 @@ def valid_line_pattern(width: int) -> str:
     return rf"^({field},){{{width}}}[^,]*$"
 
 
-def parse_numbers(feats: Column) -> Column:
-    """Cast trimmed feature tokens to double (tokens must already be valid)."""
-    return F.transform(feats, lambda t: trim_ws(t).cast("double"))
+def parse_numbers(toks: Column, width: int) -> Column:
+    """The first ``width`` tokens as doubles (tokens must already be valid).
+
+    The cast itself trims characters at or below U+0020. The token array is
+    referenced once, so when the optimizer inlines it (for instance into a
+    filter pushed below this projection) the split is not repeated per token.
+    """
+    return F.transform(F.slice(toks, 1, width), lambda t: t.cast("double"))
 
 
 def all_finite(nums: Column) -> Column:
+    """No infinite value (decimal syntax cannot give NaN; NaN sorts highest)."""
     inf = F.lit(float("inf"))
-    return F.forall(nums, lambda x: (~F.isnan(x)) & (x < inf) & (x > -inf))
+    return (F.array_max(nums) < inf) & (F.array_min(nums) > -inf)
 
 
 def _token_is_number(t: Column) -> Column:
@@ -91,20 +100,24 @@ def _token_is_number(t: Column) -> Column:
     return tt.rlike(rf"^{DECIMAL}$") | tt.rlike(rf"^{NON_FINITE}$")
 
 
-def reject_reason(value: Column, toks: Column, width: int) -> Column:
+def numbers_if_well_formed(stripped: Column, toks: Column, width: int) -> Column:
+    """Parsed numbers when the line has ``width`` decimal feature tokens, else null."""
+    return F.when(stripped.rlike(valid_line_pattern(width)), parse_numbers(toks, width))
+
+
+def reject_reason(value: Column, toks: Column, nums: Column, width: int) -> Column:
     """The first rule a line breaks, or null for a valid line.
 
     ``blank`` (nothing but characters <= U+0020), ``width`` (wrong number of
     feature tokens), ``not_numeric`` (a token is not a number), ``not_finite``
-    (all tokens are numbers but one is NaN or infinite).
+    (all tokens are numbers but one is NaN or infinite). ``nums`` comes from
+    ``numbers_if_well_formed``; the per-token check only runs for lines that
+    fail the whole-line pattern.
     """
-    stripped = strip_trailing_commas(value)
-    feats = feature_tokens(toks)
     return (
         F.when(is_blank(value), F.lit("blank"))
         .when(n_feature_tokens(toks) != F.lit(width), F.lit("width"))
-        .when(stripped.rlike(valid_line_pattern(width))
-              & all_finite(parse_numbers(feats)), F.lit(None).cast("string"))
-        .when(~F.forall(feats, _token_is_number), F.lit("not_numeric"))
+        .when(nums.isNotNull() & all_finite(nums), F.lit(None).cast("string"))
+        .when(~F.forall(feature_tokens(toks), _token_is_number), F.lit("not_numeric"))
         .otherwise(F.lit("not_finite"))
     )

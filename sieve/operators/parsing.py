@@ -8,7 +8,7 @@ native expressions, and the other operators project from it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sieve.functions import lines as L
@@ -26,14 +26,16 @@ def annotate_lines(df: DataFrame, width: int = L.DEFAULT_WIDTH,
     """
     if width < 1:
         raise ValueError(f"width must be positive, got {width}")
-    toks = F.col("_toks")
+    toks, nums = F.col("_toks"), F.col("_nums")
+    stripped = L.strip_trailing_commas(F.col("value"))
     return (
-        df.withColumn("_toks", L.tokens(F.col("value")))
-        .withColumn("reason", L.reject_reason(F.col("value"), toks, width))
+        df.withColumn("_toks", F.split(stripped, ",", -1))
+        .withColumn("_nums", L.numbers_if_well_formed(stripped, toks, width))
+        .withColumn("reason", L.reject_reason(F.col("value"), toks, nums, width))
         .withColumn("class_token", F.when(~L.is_blank(F.col("value")), L.class_token(toks)))
         .withColumn("label", L.encode_label(F.col("class_token"), zero_class))
-        .withColumn("features", F.when(F.col("reason").isNull(),
-                                       L.parse_numbers(L.feature_tokens(toks))))
+        .withColumn("features", F.when(F.col("reason").isNull(), nums))
+        .drop("_nums")
     )
 
 
@@ -137,8 +139,3 @@ def class_token_inventory(df: DataFrame, width: int = L.DEFAULT_WIDTH,
         F.count(F.when(F.col("reason").isNull(), 1)).cast("bigint").alias("n_valid"),
     )
 
-
-def latest_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep one row per key: the first under ``order`` (a small helper)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sieve.session import spread
+
 CONN_LINES = "conn_lines"
 LABELED_POINTS = "labeled_points"
 DETECTOR_SCORES = "detector_scores"
@@ -15,8 +19,22 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+_SPREAD: dict[tuple[str, str], DataFrame] = {}
+_LOCK = threading.Lock()
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread_small: bool = True
+               ) -> DataFrame:
+    """Read a table. A table that arrives in very few partitions is spread
+    over the cores once per application (see ``sieve.session.spread``)."""
+    path = table_path(base, name)
+    if not spread_small:
+        return spark.read.parquet(path)
+    key = (spark.sparkContext.applicationId, path)
+    with _LOCK:
+        if key not in _SPREAD:
+            _SPREAD[key] = spread(spark.read.parquet(path))
+        return _SPREAD[key]
 
 
 def conn_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -32,11 +50,11 @@ def detector_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_configs(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, RUN_CONFIGS)
+    return read_table(spark, base, RUN_CONFIGS, spread_small=False)
 
 
 def feature_catalog(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, FEATURE_CATALOG)
+    return read_table(spark, base, FEATURE_CATALOG, spread_small=False)
 
 
 def feature_names(spark: SparkSession, base: str) -> list[str]:
