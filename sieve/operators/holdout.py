@@ -144,9 +144,27 @@ class Holdout:
 
     def tuned_thresholds(self, seeds: Sequence[int] = SEEDS, params: LogRegParams = LogRegParams(),
                          train_fraction: float | None = None) -> DataFrame:
-        """Per seed: the highest training threshold with the maximum F1."""
-        pts = self.training_curves(seeds, params, train_fraction)
-        return curves.best_threshold(pts, ["seed"])
+        """Per seed: the highest training threshold with the maximum F1.
+
+        The result has one row per seed; it is computed once per (seeds,
+        parameters) and kept as a small local table, so every report that
+        cuts test rows with it reuses the same thresholds.
+        """
+        tf = train_fraction or self.train_fraction
+        fit_params = LogRegParams(params.max_iter, params.reg_param, params.elastic_net_param,
+                                  params.tol, False)
+        k = ("thresholds", tuple(int(s) for s in seeds), fit_params, tf)
+        with self._lock:
+            rows = self._models.get(k)
+        if rows is None:
+            pts = self.training_curves(seeds, params, train_fraction)
+            rows = [tuple(r) for r in curves.best_threshold(pts, ["seed"]).select(
+                "seed", "threshold", "max_f_measure", "n_at_max").collect()]
+            with self._lock:
+                self._models[k] = rows
+        spark = self.data.sparkSession
+        return spark.createDataFrame(
+            rows, "seed bigint, threshold double, max_f_measure double, n_at_max bigint")
 
     def logreg_results(self, seeds: Sequence[int] = SEEDS, params: LogRegParams = LogRegParams(),
                        train_fraction: float | None = None) -> DataFrame:
