@@ -106,3 +106,21 @@ def test_table_job_rejects_bad_rows(spark, odd):
     good, bad = trees.valid_points(spark, odd)
     assert all(r["n_rejected"] == bad.count() for r in out)
     assert good.count() + bad.count() == spark.read.parquet(f"{odd}/labeled_points.parquet").count()
+
+
+def test_config_grid_resumes_without_duplicates(spark, sf0001):
+    import tempfile
+
+    from sieve.plans import experiments
+    from sieve.plans.context import lines_holdout
+    configs = spark.read.parquet(f"{sf0001}/run_configs.parquet")
+    path = tempfile.mkdtemp(prefix="grid-") + "/results"
+    h = lines_holdout(spark, sf0001)
+    first = experiments.run_config_grid(spark, h, configs.where("config_id IN (1, 16)"), path)
+    assert first.count() == 11
+    both = experiments.run_config_grid(spark, h, configs.where("config_id IN (1, 2, 16)"), path)
+    rows = both.collect()
+    assert len(rows) == 21 == len({(r["config_id"], r["seed"]) for r in rows})
+    kept = {(r["config_id"], r["seed"]): r["n_correct"] for r in first.collect()}
+    assert all(kept[(r["config_id"], r["seed"])] == r["n_correct"] for r in rows
+               if (r["config_id"], r["seed"]) in kept)
