@@ -174,7 +174,7 @@ def tree_node_rows(spark: SparkSession, model: DecisionTreeClassificationModel,
     bounded by ``2 ** (max_depth + 1)``.
     """
     path = scratch_path(spark, "tree-model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     nodes = {r["id"]: r for r in spark.read.parquet(f"{path}/data").collect()}
     parent: dict[int, int | None] = {0: None}
     depth: dict[int, int] = {0: 0}
@@ -224,10 +224,5 @@ def fit_assembled_tree(train: DataFrame, names: list[str], p: TreeParams = TreeP
     return Pipeline(stages=[assembler, tree_estimator(p)]).fit(train)
 
 
-def save_model(model, path: str) -> str:
-    model.write().overwrite().save(path)
-    return path
-
-
 def load_pipeline(path: str) -> PipelineModel:
     return PipelineModel.load(path)

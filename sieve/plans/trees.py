@@ -17,7 +17,7 @@ from sieve.functions.text import error_rate, result_line
 from sieve.operators import models
 from sieve.operators.holdout import SEEDS, Holdout, with_result_line
 from sieve.operators.models import TreeParams
-from sieve.operators.sinks import write_result_lines
+from sieve.operators.sinks import save_model, write_result_lines
 from sieve.plans.context import catalog_names, lines_holdout, points_holdout, valid_conn_lines
 from sieve.session import checkpoint_root, scratch_path
 from sieve.sources import tables
@@ -98,7 +98,7 @@ def save_seed0_tree(spark: SparkSession, base: str) -> str:
     named, names = _named_lines(spark, base)
     train = named.where(is_train(F.col("line_id"), 0))
     model = models.fit_assembled_tree(train, names, STANDARD_TREE)
-    return models.save_model(model, saved_tree_path(spark, base))
+    return save_model(spark, model, saved_tree_path(spark, base))
 
 
 def tree_model_save_reload(spark: SparkSession, base: str) -> DataFrame:

@@ -27,6 +27,7 @@ from sieve.functions import slots
 from sieve.functions.lines import DEFAULT_WIDTH
 from sieve.operators import parsing, verdicts
 from sieve.operators.models import named_columns
+from sieve.operators.sinks import write_partitions
 
 BATCH = "_batch"
 
@@ -51,9 +52,7 @@ def run_to_end(query_start: Callable[[], StreamingQuery]) -> None:
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace the rows of one batch id (dynamic partition overwrite)."""
-    (df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+    write_partitions(df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint")), path, [BATCH])
 
 
 # -- parse lines ------------------------------------------------------------
@@ -155,12 +154,9 @@ def merge_verdicts(spark: SparkSession, batch: DataFrame, log_path: str, latest_
         pass
     merged = (verdicts.distinct_verdicts(merged).withColumn("bucket", _bucket(n_buckets))
               .checkpoint(eager=True))  # pin the merge before overwriting what it read
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(log_path))
+    write_partitions(merged, log_path, ["bucket"])
     latest = verdicts.latest_verdicts(merged.withColumn("_n", F.lit(1)), n_prior="_n")
-    (latest.withColumn("bucket", _bucket(n_buckets))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(latest_path))
+    write_partitions(latest.withColumn("bucket", _bucket(n_buckets)), latest_path, ["bucket"])
 
 
 def latest_verdicts_stream(scores: DataFrame, log_path: str, latest_path: str, checkpoint: str,

@@ -66,3 +66,13 @@ def test_logreg_job_reports(spark, landing):
     coef = spark.read.parquet(f"{out}/report/coefficients")
     assert coef.count() == 3 * 3
     assert spark.read.parquet(f"{out}/report/objective_history").where("iteration = 0").count() == 3
+
+
+def test_refuses_to_replace_foreign_output(spark, landing):
+    from sieve.operators.sinks import OutputPathError
+    out = tempfile.mkdtemp(prefix="foreign-")
+    with open(os.path.join(out, "keep.txt"), "w") as fh:
+        fh.write("not ours\n")
+    with pytest.raises(OutputPathError):
+        jobs.run_tree_job(spark, landing, out, seeds=[0], width=2)
+    assert os.path.exists(os.path.join(out, "keep.txt"))
