@@ -76,3 +76,23 @@ def test_refuses_to_replace_foreign_output(spark, landing):
     with pytest.raises(OutputPathError):
         jobs.run_tree_job(spark, landing, out, seeds=[0], width=2)
     assert os.path.exists(os.path.join(out, "keep.txt"))
+
+
+def test_api_round_trip(spark, landing):
+    from sieve import api
+    valid, rejected = api.load_labeled_table(spark, landing, mode="permissive")
+    assert valid.count() == 6 * 120 and rejected.count() == 1 + 3 * 6
+    with pytest.raises(Exception):
+        api.load_labeled_table(spark, landing, mode="strict")
+    tr, te = api.train_test_split(valid, seed=3, key="line_key")
+    assert tr.count() + te.count() == valid.count()
+    res = api.repeated_holdout(valid, "logreg", seeds=[0, 1]).collect()
+    assert [r["seed"] for r in res] == [0, 1]
+    preds = api.predict(api.fit_tree(tr), te, ["label"])
+    acc = api.accuracy(preds).first()
+    assert acc["n"] == te.count() and 0.5 < acc["accuracy"] <= 1.0
+    scored = api.score_logreg(api.fit_logreg(tr), tr, ["label"])
+    auc = api.area_under_roc(scored, []).first()["auc"]
+    pts = api.curve_points(scored)
+    assert pts.agg({"tp": "max"}).first()[0] == tr.where("label = 1.0").count()
+    assert 0.5 <= auc <= 1.0
