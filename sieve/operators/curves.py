@@ -23,6 +23,7 @@ is bounded by construction.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,9 +62,15 @@ def cumulative_counts(counts: DataFrame, group_cols: list[str],
     checkpoint_root(spark)
     n = n_slices or _slice_count(counts)
     g = [F.col(c) for c in group_cols]
-    ranged = (counts.repartitionByRange(n, *g, F.desc(SCORE))
-              .withColumn("_slice", F.spark_partition_id())
-              .checkpoint(eager=True))
+    # The range partitioner samples its input in a separate job; keeping the
+    # counts for the length of this step stops that job from recomputing them.
+    kept = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (kept.repartitionByRange(n, *g, F.desc(SCORE))
+                  .withColumn("_slice", F.spark_partition_id())
+                  .checkpoint(eager=True))
+    finally:
+        kept.unpersist()
 
     within = (Window.partitionBy(*group_cols, "_slice").orderBy(F.desc(SCORE))
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sieve.functions.split import is_train, train_cut
 from sieve.functions.text import result_line
 from sieve.operators import curves
-from sieve.operators.models import (LogRegParams, TreeParams, check_training_set, fit_logreg,
+from sieve.operators.models import (LogRegParams, TrainingSetError, TreeParams, fit_logreg,
                                     fit_tree, predict, score_logreg)
 
 SEEDS = tuple(range(10))
@@ -72,11 +72,8 @@ class Holdout:
         with self._lock:
             if k in self._models:
                 return self._models[k]
-        train = self.train(seed, tf)
-        if (seed, tf) not in self._checked:
-            check_training_set(train)
-            self._checked.add((seed, tf))
-        model = fit(train, params)
+        self.check_seeds([seed], tf)
+        model = fit(self.train(seed, tf), params)
         with self._lock:
             self._models.setdefault(k, model)
             return self._models[k]
@@ -92,6 +89,28 @@ class Holdout:
         return self._model("logreg", seed, fit_params, train_fraction,
                            lambda tr, p: fit_logreg(tr, p))
 
+    def check_seeds(self, seeds: Sequence[int], train_fraction: float | None = None) -> None:
+        """Check every seed's training set in one pass over the table: each
+        must hold rows of both classes (one conditional count per seed)."""
+        tf = train_fraction or self.train_fraction
+        todo = [s for s in seeds if (s, tf) not in self._checked]
+        if not todo:
+            return
+        y = F.col("label")
+        aggs = []
+        for s in todo:
+            tr = self._flag(s, tf)
+            aggs += [F.count(F.when(tr, 1)).alias(f"n_{s}"),
+                     F.count(F.when(tr & (y == 0.0), 1)).alias(f"z_{s}")]
+        row = self.data.agg(*aggs).first()
+        for s in todo:
+            n, z = row[f"n_{s}"], row[f"z_{s}"]
+            if n == 0:
+                raise TrainingSetError(f"seed {s}: training set is empty")
+            if z in (0, n):
+                raise TrainingSetError(f"seed {s}: training set holds only one class")
+            self._checked.add((s, tf))
+
     def fit_all(self, fit_one: Callable[[int], object], seeds: Sequence[int]) -> list:
         """Fit one model per seed, a few at a time."""
         seeds = list(seeds)
@@ -111,6 +130,7 @@ class Holdout:
     def tree_results(self, seeds: Sequence[int] = SEEDS, params: TreeParams = TreeParams(),
                      which: str = "test", train_fraction: float | None = None) -> DataFrame:
         """Per seed: n, n_correct, accuracy of the tree on test (or training) rows."""
+        self.check_seeds(seeds, train_fraction)
         self.fit_all(lambda s: self.tree(s, params, train_fraction), seeds)
         scored = _union_all([
             self.tree_predictions(s, params, which, train_fraction)
@@ -131,6 +151,7 @@ class Holdout:
 
     def _scores_all(self, seeds: Sequence[int], params: LogRegParams, which: str,
                     train_fraction: float | None) -> DataFrame:
+        self.check_seeds(seeds, train_fraction)
         self.fit_all(lambda s: self.logreg(s, params, train_fraction), seeds)
         return _union_all([
             self.logreg_scores(s, params, which, train_fraction)

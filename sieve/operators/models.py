@@ -70,16 +70,6 @@ def as_vectors(df: DataFrame, features: str = "features") -> DataFrame:
     return df
 
 
-def check_training_set(train: DataFrame) -> None:
-    """Fail early on an empty or single-class training set (one small job)."""
-    row = train.agg(F.count(F.lit(1)).alias("n"),
-                    F.count(F.when(F.col("label") == 0.0, 1)).alias("n0")).first()
-    if row["n"] == 0:
-        raise TrainingSetError("training set is empty")
-    if row["n0"] in (0, row["n"]):
-        raise TrainingSetError("training set holds only one class")
-
-
 def tree_estimator(p: TreeParams) -> DecisionTreeClassifier:
     p.validate()
     return DecisionTreeClassifier(
