@@ -96,3 +96,17 @@ def test_api_round_trip(spark, landing):
     pts = api.curve_points(scored)
     assert pts.agg({"tp": "max"}).first()[0] == tr.where("label = 1.0").count()
     assert 0.5 <= auc <= 1.0
+
+
+def test_load_landing_files_modes(spark, landing):
+    from sieve.operators.parsing import InvalidLineError
+    from sieve.plans import ingest
+    out = tempfile.mkdtemp(prefix="load-")
+    with pytest.raises(InvalidLineError):
+        ingest.load_landing_files(spark, landing, f"{out}/t", f"{out}/q", mode="strict", width=2)
+    assert not os.path.exists(f"{out}/t")
+    for _ in range(2):  # a rerun replaces both outputs
+        good, bad = ingest.load_landing_files(spark, landing, f"{out}/t", f"{out}/q", width=2)
+        assert good.count() == 6 * 120 and bad.count() == 1 + 3 * 6
+    lines = {(r["file_name"], r["line_no"]) for r in good.collect() + bad.collect()}
+    assert len(lines) == 6 * 120 + 1 + 3 * 6
