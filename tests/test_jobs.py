@@ -110,3 +110,13 @@ def test_load_landing_files_modes(spark, landing):
         assert good.count() == 6 * 120 and bad.count() == 1 + 3 * 6
     lines = {(r["file_name"], r["line_no"]) for r in good.collect() + bad.collect()}
     assert len(lines) == 6 * 120 + 1 + 3 * 6
+
+
+def test_cli_arguments():
+    from sieve import cli
+    spec = cli.build_spec(["logreg", "in/", "out/", "--seeds", "2-4", "--width", "2"])
+    assert spec.seeds == (2, 3, 4) and spec.model == "logreg" and spec.width == 2
+    assert cli.build_spec(["tree", "in/", "out/", "--seeds", "0,5"]).seeds == (0, 5)
+    assert cli.main(["tree", "in/", "in/"]) == 2
+    with pytest.raises(SystemExit):
+        cli.build_spec(["forest", "in/", "out/"])
