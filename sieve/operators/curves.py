@@ -17,6 +17,9 @@ score of a group into one task, so instead:
 3. running sums are taken within each slice, and the totals of earlier
    slices (a table of at most ``groups + slices`` rows) are added back.
 
+A per-score table of at most ``SMALL_CURVE_ROWS`` rows (checked by counting
+it) skips the slicing: one window per group cannot exceed that size.
+
 The approximate variants work from a fixed-width score histogram whose size
 is bounded by construction.
 """
@@ -52,19 +55,44 @@ def _slice_count(df: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+SMALL_CURVE_ROWS = 1_000_000
+
+
+def _running(df: DataFrame, group_cols: list[str], extra: list[str]) -> DataFrame:
+    """Running sums of pos/neg in falling score order within each partition
+    of ``group_cols + extra``, with group totals."""
+    within = (Window.partitionBy(*group_cols, *extra).orderBy(F.desc(SCORE))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (df.withColumn("_lp", F.sum("pos").over(within))
+            .withColumn("_ln", F.sum("neg").over(within)))
+
+
 def cumulative_counts(counts: DataFrame, group_cols: list[str],
-                      n_slices: int | None = None) -> DataFrame:
+                      n_slices: int | None = None,
+                      small_rows: int = SMALL_CURVE_ROWS) -> DataFrame:
     """Add ``tp, fp`` (running sums in falling score order) and ``P, N``.
 
-    ``counts`` has one row per (group, score) with ``pos`` and ``neg``.
+    ``counts`` has one row per (group, score) with ``pos`` and ``neg``. It is
+    kept in memory (spilling to disk) and counted first. When it has at most
+    ``small_rows`` rows, a window per group is cheap and safe: no group can
+    exceed that size. Otherwise the table is cut into range slices as the
+    module describes, so no task holds more than one slice.
     """
     spark = counts.sparkSession
     checkpoint_root(spark)
+    kept = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    if n_slices is None and kept.count() <= small_rows:
+        whole = Window.partitionBy(*group_cols)
+        run = _running(kept, group_cols, [])
+        return run.select(
+            *group_cols, SCORE, "pos", "neg",
+            F.col("_lp").cast("bigint").alias("tp"), F.col("_ln").cast("bigint").alias("fp"),
+            F.sum("pos").over(whole).cast("bigint").alias("P"),
+            F.sum("neg").over(whole).cast("bigint").alias("N"))
     n = n_slices or _slice_count(counts)
     g = [F.col(c) for c in group_cols]
-    # The range partitioner samples its input in a separate job; keeping the
-    # counts for the length of this step stops that job from recomputing them.
-    kept = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    # the range partitioner samples the kept counts in a separate job; the
+    # checkpoint pins each row's slice id before the counts are released
     try:
         ranged = (kept.repartitionByRange(n, *g, F.desc(SCORE))
                   .withColumn("_slice", F.spark_partition_id())
@@ -72,11 +100,7 @@ def cumulative_counts(counts: DataFrame, group_cols: list[str],
     finally:
         kept.unpersist()
 
-    within = (Window.partitionBy(*group_cols, "_slice").orderBy(F.desc(SCORE))
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = (ranged.withColumn("_lp", F.sum("pos").over(within))
-             .withColumn("_ln", F.sum("neg").over(within)))
-
+    local = _running(ranged, group_cols, ["_slice"])
     totals = ranged.groupBy(*group_cols, "_slice").agg(
         F.sum("pos").alias("_sp"), F.sum("neg").alias("_sn"))
     earlier = (Window.partitionBy(*group_cols).orderBy("_slice")

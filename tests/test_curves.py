@@ -96,3 +96,13 @@ def test_empty_class_gives_null_auc(spark):
     df = spark.createDataFrame([("x", 0.3, 1.0), ("x", 0.5, 1.0)], "g string, score double, label double")
     r = curves.area_under_roc(df, ["g"]).first()
     assert r["auc"] is None and r["n_neg"] == 0
+
+
+def test_small_and_sliced_paths_agree(spark, sf001):
+    from sieve.operators import verdicts
+    scored = verdicts.scored_verdicts(spark.read.parquet(f"{sf001}/detector_scores.parquet"))
+    counts = curves.score_label_counts(scored, ["detector"])
+    small = curves.cumulative_counts(counts, ["detector"])
+    sliced = curves.cumulative_counts(counts, ["detector"], n_slices=5)
+    assert small.count() == sliced.count()
+    assert small.exceptAll(sliced).count() == 0 and sliced.exceptAll(small).count() == 0
