@@ -159,9 +159,24 @@ class Holdout:
 
     def training_curves(self, seeds: Sequence[int] = SEEDS, params: LogRegParams = LogRegParams(),
                         train_fraction: float | None = None) -> DataFrame:
-        """Exact curve points of each seed's model on its own training rows."""
-        return curves.curve_points(self._scores_all(seeds, params, "train", train_fraction),
-                                   ["seed"])
+        """Exact curve points of each seed's model on its own training rows.
+
+        Built once per (seeds, parameters): the per-score table behind it is
+        already materialised, so threshold tuning and reports share it.
+        """
+        tf = train_fraction or self.train_fraction
+        fit_params = LogRegParams(params.max_iter, params.reg_param, params.elastic_net_param,
+                                  params.tol, False)
+        k = ("curves", tuple(int(s) for s in seeds), fit_params, tf)
+        with self._lock:
+            pts = self._models.get(k)
+        if pts is None:
+            pts = curves.curve_points(self._scores_all(seeds, params, "train", train_fraction),
+                                      ["seed"])
+            with self._lock:
+                self._models.setdefault(k, pts)
+                pts = self._models[k]
+        return pts
 
     def tuned_thresholds(self, seeds: Sequence[int] = SEEDS, params: LogRegParams = LogRegParams(),
                          train_fraction: float | None = None) -> DataFrame:

@@ -71,21 +71,23 @@ def keyed_lines(spark: SparkSession, landing_path: str) -> DataFrame:
     return lines.withColumn(KEY, F.concat_ws("#", "file_name", F.col("line_no").cast("string")))
 
 
-def _report_logreg(spark: SparkSession, h: Holdout, spec: JobSpec, path: str) -> None:
-    """Per seed: coefficients, loss history, exact training ROC and AUC."""
-    fitted = h.fit_all(lambda s: h.logreg(s, spec.logreg), spec.seeds)
+def write_logreg_report(spark: SparkSession, h: Holdout, seeds: Sequence[int],
+                        params: LogRegParams, names: list[str], path: str) -> str:
+    """Per seed: coefficients, loss history, exact training ROC and AUC, as
+    four tables under ``path``."""
+    fitted = h.fit_all(lambda s: h.logreg(s, params), seeds)
     coef_rows, loss_rows = [], []
-    for s, m in zip(spec.seeds, fitted):
-        names = [f"f{i}" for i in range(spec.width)]
-        coef_rows += [(s, t, p, w) for t, p, w in models.coefficient_rows(m, names)]
-        loss_rows += [(s, i, float(v)) for i, v in enumerate(m.summary.objectiveHistory)]
+    for s, m in zip(seeds, fitted):
+        coef_rows += [(int(s), t, p, w) for t, p, w in models.coefficient_rows(m, names)]
+        loss_rows += [(int(s), i, float(v)) for i, v in enumerate(m.summary.objectiveHistory)]
     write_table(spark.createDataFrame(coef_rows, "seed bigint, term string, pos int, weight double"),
                 f"{path}/coefficients")
     write_table(spark.createDataFrame(loss_rows, "seed bigint, iteration int, objective double"),
                 f"{path}/objective_history")
-    pts = h.training_curves(spec.seeds, spec.logreg)
+    pts = h.training_curves(seeds, params)
     write_table(pts.select("seed", "threshold", "fpr", "tpr", "f_measure"), f"{path}/roc")
     write_table(curves.auc_from_points(pts, ["seed"]), f"{path}/auc")
+    return path
 
 
 def run_holdout_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
@@ -106,7 +108,8 @@ def run_holdout_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
             r = h.logreg_results(spec.seeds, spec.logreg).select(
                 "seed", "n_test", "n_correct", "accuracy", "threshold")
             if spec.report_path:
-                _report_logreg(spark, h, spec, spec.report_path)
+                write_logreg_report(spark, h, spec.seeds, spec.logreg,
+                                    [f"f{i}" for i in range(spec.width)], spec.report_path)
         results = with_result_line(r)
         # one row per seed: kept as a small local table so the output and the
         # returned results are the same numbers

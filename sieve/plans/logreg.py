@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sieve.operators import curves, models
+from sieve.operators import curves, models, parsing
 from sieve.operators.holdout import SEEDS, with_result_line
 from sieve.operators.models import LogRegParams
-from sieve.operators.sinks import write_result_lines
+from sieve.operators.sinks import write_result_lines, write_table
 from sieve.plans.context import catalog_names, lines_holdout, points_holdout
 from sieve.plans.trees import valid_points
 from sieve.session import scratch_path
+from sieve.sources import tables
 
 STANDARD_LOGREG = LogRegParams()
 
@@ -116,9 +117,17 @@ def logreg_results(h, seeds=SEEDS, params: LogRegParams = STANDARD_LOGREG) -> Da
 
 
 def logreg_holdout_text_job(spark: SparkSession, base: str) -> DataFrame:
-    """The ten-seed logistic holdout with tuned thresholds on the capture lines;
-    result lines are written, one per seed in seed order."""
-    out = logreg_results(lines_holdout(spark, base))
+    """The ten-seed logistic holdout with tuned thresholds on the capture lines.
+    Rejected lines, the per-seed report (coefficients, loss history, training
+    ROC and AUC) and the result lines (one per seed, in seed order) are
+    written to fresh folders under the checkpoint root."""
+    from sieve.plans.jobs import write_logreg_report
+    h = lines_holdout(spark, base)
+    write_table(parsing.rejected_lines(tables.conn_lines(spark, base)),
+                scratch_path(spark, "logreg-holdout-quarantine"))
+    out = logreg_results(h)
+    write_logreg_report(spark, h, SEEDS, STANDARD_LOGREG, _names(spark, base),
+                        scratch_path(spark, "logreg-holdout-report"))
     write_result_lines(out, scratch_path(spark, "logreg-holdout-results"))
     return out
 

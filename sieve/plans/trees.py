@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions.text import error_rate, result_line
-from sieve.operators import models
+from sieve.operators import models, parsing
 from sieve.operators.holdout import SEEDS, Holdout, with_result_line
 from sieve.operators.models import TreeParams
-from sieve.operators.sinks import save_model, write_result_lines
+from sieve.operators.sinks import save_model, write_result_lines, write_table
 from sieve.plans.context import catalog_names, lines_holdout, points_holdout, valid_conn_lines
 from sieve.session import checkpoint_root, scratch_path
 from sieve.sources import tables
@@ -32,9 +32,12 @@ def tree_results(h: Holdout, seeds=SEEDS, params: TreeParams = STANDARD_TREE) ->
 
 
 def tree_holdout_text_job(spark: SparkSession, base: str) -> DataFrame:
-    """The ten-seed tree holdout on the capture lines; result lines are written
-    (one per seed, in seed order) to a fresh folder under the checkpoint root."""
+    """The ten-seed tree holdout on the capture lines. Rejected lines go to a
+    quarantine folder and the result lines (one per seed, in seed order) to a
+    results folder, both fresh folders under the checkpoint root."""
     h = lines_holdout(spark, base)
+    write_table(parsing.rejected_lines(tables.conn_lines(spark, base)),
+                scratch_path(spark, "tree-holdout-quarantine"))
     out = tree_results(h)
     write_result_lines(out, scratch_path(spark, "tree-holdout-results"))
     return out
