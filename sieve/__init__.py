@@ -11,3 +11,6 @@ The package is organised the way a Spark job is built:
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+# Bumped whenever a change alters results that resumable jobs store.
+__version__ = "0.1.0"

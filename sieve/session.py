@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_ROOTS: dict[str, str] = {}
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -24,12 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     single-machine runs and tests work without configuration.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    app = sc.applicationId
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or _ROOTS.get(app)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="sieve-ckpt-")
+    _ROOTS[app] = root
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
