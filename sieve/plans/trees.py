@@ -137,24 +137,29 @@ def per_sensor_tree_models(spark: SparkSession, base: str) -> DataFrame:
         return sensor, models.fit_tree(train, STANDARD_TREE)
 
     from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        fitted = list(pool.map(fit_one, eligible))
-    scored = None
-    for sensor, model in fitted:
-        test = data.where((F.col("sensor_id") == sensor) & ~flag)
-        p = models.predict(model, test, ["sensor_id", "label"])
-        scored = p if scored is None else scored.unionByName(p)
-    if scored is None:
-        return spark.createDataFrame(
-            [], "sensor_id string, n_train bigint, n_test bigint, n_correct bigint, accuracy double")
-    correct = scored.groupBy("sensor_id").agg(
-        F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("n_correct"))
-    out = counts.where(F.col("sensor_id").isin(eligible)).join(correct, "sensor_id", "left")
-    return out.select(
-        "sensor_id", F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"),
-        F.coalesce("n_correct", F.lit(0)).cast("bigint").alias("n_correct"),
-        F.when(F.col("n_test") > 0, F.coalesce("n_correct", F.lit(0)) / F.col("n_test"))
-        .alias("accuracy"))
+    schema = "sensor_id string, n_train bigint, n_test bigint, n_correct bigint, accuracy double"
+    try:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            fitted = list(pool.map(fit_one, eligible))
+        scored = None
+        for sensor, model in fitted:
+            test = data.where((F.col("sensor_id") == sensor) & ~flag)
+            p = models.predict(model, test, ["sensor_id", "label"])
+            scored = p if scored is None else scored.unionByName(p)
+        if scored is None:
+            return spark.createDataFrame([], schema)
+        correct = scored.groupBy("sensor_id").agg(
+            F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("n_correct"))
+        out = counts.where(F.col("sensor_id").isin(eligible)).join(correct, "sensor_id", "left")
+        out = out.select(
+            "sensor_id", F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"),
+            F.coalesce("n_correct", F.lit(0)).cast("bigint").alias("n_correct"),
+            F.when(F.col("n_test") > 0, F.coalesce("n_correct", F.lit(0)) / F.col("n_test"))
+            .alias("accuracy"))
+        # one row per sensor: materialised so the training table can be released
+        return spark.createDataFrame(out.collect(), schema)
+    finally:
+        data.unpersist()
 
 
 def valid_points(spark: SparkSession, base: str, width: int = 41) -> tuple[DataFrame, DataFrame]:

@@ -124,3 +124,15 @@ def test_config_grid_resumes_without_duplicates(spark, sf0001):
     kept = {(r["config_id"], r["seed"]): r["n_correct"] for r in first.collect()}
     assert all(kept[(r["config_id"], r["seed"])] == r["n_correct"] for r in rows
                if (r["config_id"], r["seed"]) in kept)
+
+
+def test_per_sensor_models_laws(spark, sf0001):
+    from sieve.plans.context import valid_conn_lines
+    rows = trees.per_sensor_tree_models(spark, sf0001).collect()
+    per = {r["sensor_id"]: r["n"] for r in
+           valid_conn_lines(spark, sf0001, keep=("line_id", "sensor_id"))
+           .groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert rows
+    for r in rows:
+        assert r["n_train"] + r["n_test"] == per[r["sensor_id"]]
+        assert r["n_test"] == 0 or 0.0 <= r["accuracy"] <= 1.0
