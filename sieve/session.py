@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,7 +62,8 @@ def spread(df):
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8,
-                  app_name: str = "sieve", checkpoint_dir: str | None = None) -> SparkSession:
+                  app_name: str = "sieve", checkpoint_dir: str | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE on, no UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -73,7 +73,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", os.environ.get("SIEVE_DRIVER_MEMORY", "16g"))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     if checkpoint_dir:
