@@ -136,3 +136,13 @@ def test_per_sensor_models_laws(spark, sf0001):
     for r in rows:
         assert r["n_train"] + r["n_test"] == per[r["sensor_id"]]
         assert r["n_test"] == 0 or 0.0 <= r["accuracy"] <= 1.0
+
+
+def test_console_report_roc_matches_training_roc(spark, sf0001):
+    from sieve.plans import experiments
+    rep = experiments.holdout_console_report(spark, sf0001)
+    roc = [r["text"] for r in rep.where("model = 'logreg' AND seed = 0 AND section = 'roc'")
+           .orderBy("line_no").collect()]
+    pts = logreg.roc_preview(spark, sf0001).orderBy("rank").collect()
+    assert roc == [f"{r['fpr']!r}, {r['tpr']!r}" for r in pts][:len(roc)]
+    assert rep.where("section = 'test_error'").count() == 20
