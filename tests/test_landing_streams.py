@@ -103,3 +103,36 @@ def test_verdict_merge_is_idempotent(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     r = got.where("line_id = 10").first()
     assert r["score_id"] == 2 and r["n_verdicts"] == 2
+
+
+def test_slot_counts_stream_resumes(spark):
+    import datetime as dt
+    work = tempfile.mkdtemp(prefix="slots-")
+    rows = _lines(12, 20)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    land = f"{work}/landing"
+    os.makedirs(land)
+    for k, chunk in enumerate((rows[:120], rows[120:])):
+        _land(spark, chunk, land, 1_700_000_000 + k)
+        jobs.run_to_end(lambda: jobs.slot_counts_stream(
+            jobs.landing_stream(spark, land, schema, 1), f"{work}/u", f"{work}/ck", width=2))
+    got = {(r["sensor_id"], r["slot_start"]): (r["n_anomaly"], r["n_normal"], r["n_dropped_late"])
+           for r in jobs.slot_counts_table(spark, f"{work}/u").collect()}
+    want: dict = {}
+    for _, sensor, name, _, arrived, value in rows:
+        toks = value.split(",")
+        if len(toks) != 3 or not all(t.replace(".", "", 1).isdigit() for t in toks[:2]):
+            continue
+        day, hh = name.split("/")[-2], name.split("/")[-1][:2]
+        start = dt.datetime.strptime(f"{day} {hh}", "%Y-%m-%d %H")
+        late = dt.datetime.strptime(arrived, "%Y-%m-%d %H:%M:%S") - start > dt.timedelta(hours=30)
+        a, n, d = want.get((sensor, start), (0, 0, 0))
+        if late:
+            d += 1
+        elif toks[2] == "anomaly":
+            a += 1
+        else:
+            n += 1
+        want[(sensor, start)] = (a, n, d)
+    want = {k: v for k, v in want.items() if v[0] + v[1] > 0}
+    assert got == want
