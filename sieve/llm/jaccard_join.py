@@ -6,8 +6,9 @@ distances to a few pivots rule out most pairs:
 
 1. Every set is replicated to the regions of its rarest shingles, as many as it
    takes for two linked sets to meet in one region at least.
-2. The smallest set of a region is its pivot. Each set goes to the pivot it meets
-   most often, and stays in that pivot's cell if it links with it.
+2. Each region has one of its sets as pivot. A set is measured against the pivot
+   it meets most often, and joins that pivot's cell if the two link. This is
+   repeated with new pivots for sets that aren't connected yet.
 3. Cells that meet are compared by their pivots: farther apart than the radius
    and both cells' extents, no members can link. Otherwise only the members near
    enough to the other pivot are compared with it, and only those near enough
@@ -22,12 +23,12 @@ much as their number and not its square.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sieve.llm.common import pinned, slices, small, table
@@ -38,6 +39,7 @@ PERCENT = 75
 #: same links; a good one keeps unrelated sets out of each other's regions.
 FREQUENT = 500_000
 COUNTED = 4_000_000
+POS_BITS = 16
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -94,75 +96,81 @@ def _node(own: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
 
 
-def _least_common(size: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """How many shingles of a set of ``size`` any linked set must share."""
-    return -(-size * percent // 100)
-
-
 def _batch(columns: list, types: list[pa.DataType], names: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names.split())
 
 
-def point_of_each(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node``: equal sets have equal nodes."""
+def survey(docs: DataFrame, words: int) -> DataFrame:
+    """What one pass over all texts tells, in two kinds of rows.
+
+    A row per document has ``doc_id``, ``n_shingles`` and ``node``; equal sets
+    have equal nodes. Rows with a ``count`` list a ``shingle`` that ``count``
+    documents share: a task counts batches of ``COUNTED`` shingles and reports
+    those found four times or more, so what is frequent in the table shows up
+    whatever its size.
+    """
     source = docs.select("doc_id", "text")
-    kind = source.schema[0].dataType.simpleString()
+    own_id = source.schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = [shingles(t, words) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(_node, sets), pa.int64())],
-                ["doc_id", "n_shingles", "node"])
+        names = ["doc_id", "n_shingles", "node", "shingle", "count"]
+        seen, size, kind = [], 0, None
 
-    return source.mapInArrow(run, f"doc_id {kind}, n_shingles long, node long")
+        def rows(ids: pa.Array, *columns) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([ids, *(pa.array(c, pa.int64()) for c in columns)], names)
 
+        def frequent() -> pa.RecordBatch:
+            values, counts = np.unique(np.concatenate(seen), return_counts=True)
+            often = counts >= 4
+            none = pa.nulls(int(often.sum()))
+            return rows(none.cast(kind), none, none, values[often].view(np.int64), counts[often])
 
-def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """Shingles many documents share, the most frequent last.
-
-    Each task counts batches of ``COUNTED`` shingles and reports those found four
-    times or more, so what is frequent in the table shows up whatever its size.
-    """
-    def count(sets: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts >= 4
-        return _batch([values[often].view(np.int64), counts[often]], [pa.int64(), pa.int64()], "shingle n")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, size = [], 0
         for batch in slices(batches):
-            for text in batch.column(0).to_pylist():
-                sets.append(shingles(text, words))
-                size += len(sets[-1])
+            sets = [shingles(t, words) for t in batch.column(1).to_pylist()]
+            kind = batch.column(0).type
+            none = pa.nulls(len(sets))
+            yield rows(batch.column(0), list(map(len, sets)), list(map(_node, sets)), none, none)
+            seen += sets
+            size += sum(map(len, sets))
             if size >= COUNTED:
-                yield count(sets)
-                sets, size = [], 0
-        if sets:
-            yield count(sets)
+                yield frequent()
+                seen, size = [], 0
+        if seen:
+            yield frequent()
 
-    found = (docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return source.mapInArrow(run, f"doc_id {own_id}, n_shingles long, node long, shingle long, count long")
+
+
+def frequent_shingles(surveyed: DataFrame) -> np.ndarray:
+    """The most frequent shingles, the most frequent one last."""
+    found = (surveyed.where("count is not null").groupBy("shingle").agg(F.sum("count").alias("n"))
              .orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas())
     return found["shingle"].to_numpy(np.int64).view(np.uint64)[::-1]
 
 
 def regions(docs: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
-    """``region``, ``node``, ``size``, ``pos``: each set in the regions of its
-    first shingles, rare ones before frequent ones; ``pos`` counts them."""
+    """``place``, ``node``: each set in the regions of its first shingles, rare
+    ones before frequent ones, as many as linked sets need to meet.
+
+    A place is a region's number and, in the last ``POS_BITS`` bits, how many
+    regions the set has before it. Two regions with one number do no harm: sets
+    that meet are measured.
+    """
     order = np.argsort(frequent)
     known, rank = frequent[order], order.astype(np.int64)
 
     def keys(own: np.ndarray) -> np.ndarray:
-        out = (own >> np.uint64(2)).view(np.int64)
+        out = (own >> np.uint64(2 + POS_BITS)).view(np.int64)
         if len(known):
             at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            out = np.where(known[at] == own, (1 << 62) + rank[at], out)
-        return np.sort(out)[:len(own) - _least_common(len(own), percent) + 1]
+            out = np.where(known[at] == own, (1 << 62 - POS_BITS) + rank[at], out)
+        n = len(own) + (-len(own) * percent // 100) + 1
+        return np.sort(out)[:n] << POS_BITS | np.minimum(np.arange(n), (1 << POS_BITS) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets need no second entry from this task
         for batch in slices(batches):
-            first, node, size = [], [], []
+            first, node = [], []
             for text in batch.column(0).to_pylist():
                 own = shingles(text, words)
                 number = _node(own)
@@ -170,14 +178,11 @@ def regions(docs: DataFrame, frequent: np.ndarray, words: int, percent: int) ->
                     seen.add(number)
                     first.append(keys(own))
                     node.append(number)
-                    size.append(len(own))
             if first:
-                n = [len(k) for k in first]
-                yield _batch([np.concatenate(first), np.repeat(node, n), np.repeat(size, n),
-                              np.concatenate([np.arange(k) for k in n])],
-                             [pa.int64(), pa.int64(), pa.int32(), pa.int32()], "region node size pos")
+                yield _batch([np.concatenate(first), np.repeat(node, [len(k) for k in first])],
+                             [pa.int64(), pa.int64()], "place node")
 
-    return docs.select("text").mapInArrow(run, "region long, node long, size int, pos int")
+    return docs.select("text").mapInArrow(run, "place long, node long")
 
 
 class Metric:
@@ -186,39 +191,40 @@ class Metric:
     def __init__(self, docs: DataFrame, points: DataFrame, words: int) -> None:
         self.docs, self.points, self.words = docs.select("doc_id", "text"), points, words
 
-    def _sets(self, nodes: DataFrame) -> DataFrame:
-        """``node``, ``own``: the sets of ``nodes`` as sorted 64-bit numbers."""
+    def _texts(self, nodes: DataFrame) -> DataFrame:
+        """``node``, ``text``: one text for each of ``nodes``. Texts take less
+        room than their sets when they are sent to meet each other."""
         ids = small(pinned(self.points.join(nodes, "node", "left_semi").groupBy("node").agg(
             F.min("doc_id").alias("id")).select("id").distinct(), "ids"))
         words = self.words
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                own = [shingles(t, words) for t in batch.column(0).to_pylist()]
-                yield _batch([list(map(_node, own)), [x.tobytes() for x in own]], [pa.int64(), pa.binary()], "node own")
+                node = [_node(shingles(t, words)) for t in batch.column(0).to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), batch.column(0)], ["node", "text"])
 
         return (self.docs.join(ids, self.docs["doc_id"].eqNullSafe(ids["id"]), "left_semi").select("text")
-                .mapInArrow(run, "node long, own binary").dropDuplicates(["node"]))
+                .mapInArrow(run, "node long, text string").dropDuplicates(["node"]))
 
     def measure(self, pairs: DataFrame, step: str) -> DataFrame:
         """Add ``common`` and ``either``, the sizes of intersection and union, and
         ``distance`` to a stored table of pairs of nodes ``a`` and ``b``."""
-        sets = pinned(self._sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "sets")
+        texts = pinned(self._texts(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "texts")
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pairs.schema.fields)
+        words = self.words
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 common, either = [], []
                 for x, y in zip(*(c.to_pylist() for c in batch.columns[-2:]), strict=True):
-                    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                    x, y = shingles(x, words), shingles(y, words)
                     common.append(len(np.intersect1d(x, y, assume_unique=True)))
                     either.append(len(x) + len(y) - common[-1])
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:-2], pa.array(common, pa.int32()), pa.array(either, pa.int32())],
                     [*batch.schema.names[:-2], "common", "either"])
 
-        one = sets.select(F.col("node").alias("a"), F.col("own").alias("_a"))
-        other = sets.select(F.col("node").alias("b"), F.col("own").alias("_b"))
+        one, other = (texts.select(F.col("node").alias(x), F.col("text").alias(f"_{x}")) for x in "ab")
         measured = (pairs.join(one, "a").join(other, "b").select(*pairs.columns, "_a", "_b")
                     .mapInArrow(run, f"{fields}, common int, either int"))
         return pinned(measured.withColumn("distance", 1 - F.col("common") / F.col("either")), step)
@@ -255,83 +261,126 @@ def components(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b"), F.col("b")).distinct())
 
 
-def _near_pairs(met: DataFrame, percent: int) -> DataFrame:
-    """Those pairs that meet in enough regions to be linked, if neither stands
-    for others: shared shingles up to the last common region are all counted,
-    beyond it no more can be shared than either set has left."""
-    most = F.col("n") + F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b")) - 1
-    return met.where(most * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")))
+def _linked(percent: int) -> Column:
+    """Whether a measured pair links, in whole numbers."""
+    return F.col("common") * 100 >= F.col("either") * percent
 
 
-def _linked(percent: int):
-    """Whether measured pairs are near enough, in whole numbers."""
-    return F.col("common") * 100 >= F.col("either") * percent
+def _meet_enough(n: Column, low: Column, high: Column, percent: int) -> Column:
+    """Whether sets of ``low`` to ``high`` shingles that meet in ``n`` regions can
+    link. Linked sets share ``t / (1 + t)`` of both sizes, ``t`` being
+    ``percent`` per cent, and at most ``t`` times the larger size of that lies
+    outside the regions of the one whose regions end first."""
+    t = percent / 100
+    low = F.greatest(low, high * t)
+    return (low <= high) & (n + 1e-6 >= t / (1 + t) * (low + high) - t * high)
+
+
+def _near(met: DataFrame, percent: int) -> DataFrame:
+    """Those pairs of sets that can link by the regions they meet in: up to the
+    last of these all shared shingles are counted (``n``), and beyond it no more
+    can be shared than either set has left."""
+    most = F.col("n") + F.least(F.col("size_a") - F.col("pos_a"), F.col("size_b") - F.col("pos_b")) - 1
+    return met.where((most * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))) & _meet_enough(
+        F.col("n"), F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), percent))
 
 
-def links(docs: DataFrame, points: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Edges ``a``, ``b`` between nodes that connect all linked sets."""
+def _unresolved(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``shared`` with the components of its sets, without regions that lie in
+    one component. ``company`` adds up how many sets stand in a set's regions."""
+    inside = Window.partitionBy("region")
+    if groups is not None:
+        shared = shared.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return pinned(shared.withColumn("mixed", F.min("root").over(inside) != F.max("root").over(inside))
+                  .withColumn("company", F.count("*").over(inside)).where("mixed").drop("mixed")
+                  .withColumn("company", F.sum("company").over(Window.partitionBy("node"))), "regions")
+
+
+def _measure_pivots(shared: DataFrame, metric: Metric, percent: int, turn: int) -> DataFrame:
+    """Measure each set against one pivot of another component.
+
+    First the set with most company is a region's pivot, which is the original
+    where a group consists of its altered copies; later turns draw one at random.
+    Of the pivots it meets, a set takes the one it meets most often."""
+    rank = F.xxhash64(F.lit(turn), "node") if turn else F.col("company")
+    drawn = F.max(F.struct(rank, "node", "size", "pos", "root"))
+    met = (shared.withColumn("pivot", drawn.over(Window.partitionBy("region"))).where("root != pivot.root")
+           .groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
+           .agg(F.count("*").alias("n"), F.first("size").alias("size_a"), F.first("pivot.size").alias("size_b"),
+                F.max("pos").alias("pos_a"), F.max("pivot.pos").alias("pos_b")))
+    nearest = _near(met, percent).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+    return metric.measure(pinned(nearest, "nearest"), "measured")
+
+
+def links(docs: DataFrame, surveyed: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``node``, ``root``: the components of all links between nodes."""
     radius = 1 - percent / 100 + 1e-9
+    points = surveyed.where("node is not null")
     metric = Metric(docs, points, words)
-    inside = Window.partitionBy("region")
-    shared = pinned(
-        regions(docs, frequent_shingles(docs, words), words, percent)
-        .withColumn("pivot", F.min(F.struct("size", "node", "pos")).over(inside))
-        .withColumn("alone", F.min("node").over(inside) == F.max("node").over(inside))
-        .where("not alone").drop("alone"), "regions")
-
-    # Every set and the pivot it meets most often; those that link form cells.
-    met = shared.where("node != pivot.node").groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).agg(
-        F.count("*").alias("n"), F.first("size").alias("size_a"), F.first("pivot.size").alias("size_b"),
-        F.max("pos").alias("last_a"), F.max("pivot.pos").alias("last_b"))
-    nearest = pinned(_near_pairs(met, percent).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), "nearest")
-    cells = metric.measure(nearest, "cells").where(_linked(percent)).select("a", "b", "distance")
-    groups = components(cells)
+    sizes = points.select("node", F.col("n_shingles").alias("size")).distinct()
+    places = regions(docs, frequent_shingles(surveyed), words, percent).select(
+        F.shiftright("place", POS_BITS).alias("region"), F.col("place").bitwiseAND((1 << POS_BITS) - 1).alias("pos"),
+        "node", F.col("node").alias("root"))
+    shared = _unresolved(places, None).join(sizes, "node")
+
+    # Cells: sets with the nearest pivot they link with. Another round pays while
+    # a fair part of the measured pairs links.
+    cells, turn, found = None, 0, True
+    while found:
+        measured = _measure_pivots(shared, metric, percent, turn)
+        new = measured.where(_linked(percent)).select("a", "b", "distance")
+        cells = new if cells is None else cells.union(new)
+        groups = components(cells)
+        shared = _unresolved(shared, groups)
+        found = new.count() * 10 > measured.count()
+        turn += 1
+    edges = [cells.select("a", "b")]
+    cells = pinned(cells.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"),
+                                          F.min("distance").alias("distance")), "cells")
 
     # Cells of different components that meet in a region.
     extents = cells.groupBy(F.col("b").alias("cell")).agg(F.max("distance").alias("extent"))
-    places = (shared.join(cells.select(F.col("a").alias("node"), F.col("b").alias("cell")), "node", "left")
-              .join(groups, "node", "left")
-              .select("region", F.coalesce("cell", "node").alias("cell"), F.coalesce("root", "node").alias("root"),
-                      F.when(F.col("cell").isNull(), F.col("pos")).alias("pos"), "size")
-              .groupBy("region", "cell", "root").agg(F.min("pos").alias("pos"), F.min("size").alias("low"),
-                                                     F.max("size").alias("high"))
-              .join(extents, "cell", "left").withColumn("extent", F.coalesce("extent", F.lit(0.0))))
-    places = pinned(places, "places")
+    places = pinned(
+        shared.join(cells.select(F.col("a").alias("node"), F.col("b").alias("cell")), "node", "left")
+        .withColumn("cell", F.coalesce("cell", "node")).groupBy("region", "cell", "root")
+        .agg(F.min("size").alias("low"), F.max("size").alias("high"), F.min("pos").alias("pos"))
+        .join(extents, "cell", "left").withColumn("extent", F.coalesce("extent", F.lit(0.0))), "places")
     one, other = (places.select("region", *(F.col(c).alias(f"{c}_{x}") for c in places.columns if c != "region"))
                   for x in "ab")
-    alone = (F.col("extent_a") == 0) & (F.col("extent_b") == 0)
+    t = percent / 100
     meeting = (one.join(other, "region")
-               .where("root_a < root_b")
-               .where((F.col("high_a") * 100 >= F.col("low_b") * percent)
-                      & (F.col("high_b") * 100 >= F.col("low_a") * percent))
-               .groupBy(F.col("cell_a").alias("a"), F.col("cell_b").alias("b")).agg(
-                   F.count("*").alias("n"), F.first("extent_a").alias("extent_a"), F.first("extent_b").alias("extent_b"),
-                   F.max("low_a").alias("size_a"), F.max("low_b").alias("size_b"),
-                   F.max("pos_a").alias("last_a"), F.max("pos_b").alias("last_b")))
-    near = _near_pairs(meeting.where(alone), percent).unionByName(meeting.where(~alone))
-    across = metric.measure(pinned(near.select("a", "b", "extent_a", "extent_b"), "meeting"), "across")
-    found = [cells.select("a", "b"), across.where(_linked(percent)).select("a", "b")]
+               .where((F.col("root_a") < F.col("root_b")) & (F.col("high_a") >= F.col("low_b") * t)
+                      & (F.col("high_b") >= F.col("low_a") * t))
+               .groupBy(F.col("cell_a").alias("a"), F.col("cell_b").alias("b"))
+               .agg(F.count("*").alias("n"), F.min("low_a").alias("size_a"), F.min("low_b").alias("size_b"),
+                    F.greatest(F.max("high_a"), F.max("high_b")).alias("high"),
+                    F.max("pos_a").alias("pos_a"), F.max("pos_b").alias("pos_b"),
+                    F.first("extent_a").alias("extent_a"), F.first("extent_b").alias("extent_b")))
+    single = F.col("extent_a") + F.col("extent_b") == 0
+    meeting = _near(meeting.where(single), percent).union(meeting.where(~single & _meet_enough(
+        F.col("n"), F.least("size_a", "size_b"), F.col("high"), percent)))
+    across = metric.measure(pinned(meeting.select("a", "b", "extent_a", "extent_b"), "meeting"), "across")
+    edges.append(across.where(_linked(percent)).select("a", "b"))
 
     # Members near enough to the other cell's pivot, then pairs of members.
-    open_pairs = across.where(~_linked(percent) & ~alone & (
+    apart = across.where(~_linked(percent) & ~single & (
         F.col("distance") <= radius + F.col("extent_a") + F.col("extent_b")))
-    members = cells.select(F.col("b").alias("cell"), F.col("a").alias("node"), F.col("distance").alias("within"))
-    members = members.union(open_pairs.select("a", "a", F.lit(0.0))).union(open_pairs.select("b", "b", F.lit(0.0)))
-    members = pinned(members.distinct(), "members")
+    members = pinned(
+        cells.select(F.col("b").alias("cell"), F.col("a").alias("node"), F.col("distance").alias("within"))
+        .union(apart.select("a", "a", F.lit(0.0))).union(apart.select("b", "b", F.lit(0.0))).distinct(), "members")
     reach = pinned(
-        open_pairs.withColumnsRenamed({"a": "cell", "b": "pivot", "distance": "apart"})
+        apart.withColumnsRenamed({"a": "cell", "b": "pivot", "distance": "apart"})
         .join(members, "cell").where(F.col("apart") - F.col("within") <= radius + F.col("extent_b"))
         .select(F.col("node").alias("a"), F.col("pivot").alias("b"), "extent_b").distinct(), "reach")
-    if reach.isEmpty():
-        return found[0].union(found[1])
-    reach = metric.measure(reach, "reached")
-    found.append(reach.where(_linked(percent)).select("a", "b"))
-    last = pinned(
-        reach.where(F.col("distance") <= radius + F.col("extent_b")).select("a", F.col("b").alias("cell"), "distance")
-        .join(members, "cell").where(F.abs(F.col("distance") - F.col("within")) <= radius)
-        .select("a", F.col("node").alias("b")).where("a != b").distinct(), "boundary")
-    found.append(metric.measure(last, "boundary-links").where(_linked(percent)).select("a", "b"))
-    return found[0].union(found[1]).union(found[2]).union(found[3])
+    if not reach.isEmpty():
+        reach = metric.measure(reach, "reached")
+        last = pinned(
+            reach.where(F.col("distance") <= radius + F.col("extent_b"))
+            .select("a", F.col("b").alias("cell"), "distance").join(members, "cell")
+            .where(F.abs(F.col("distance") - F.col("within")) <= radius)
+            .select("a", F.col("node").alias("b")).where("a != b").distinct(), "boundary")
+        edges += [x.where(_linked(percent)).select("a", "b") for x in (reach, metric.measure(last, "boundary-links"))]
+    return components(reduce(DataFrame.union, edges))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -346,8 +395,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     all others lack one too. Other columns are ignored. Shingles are compared by
     64-bit hashes.
     """
-    points = pinned(point_of_each(docs, words), "points")
-    groups = components(links(docs, points, words, percent))
+    surveyed = pinned(survey(docs, words), "survey")
+    points = surveyed.where("count is null").select("doc_id", "n_shingles", "node")
+    groups = links(docs, surveyed, words, percent)
     placed = points.where("node is not null").join(groups, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
     names = pinned(placed.groupBy("root").agg(F.min("doc_id").alias("component_id")), "names")
