@@ -10,9 +10,9 @@ distances to a few pivots rule out most pairs:
    it meets most often, and joins that pivot's cell if the two link. This is
    repeated with new pivots for sets that aren't connected yet.
 3. Cells that meet are compared by their pivots: farther apart than the radius
-   and both cells' extents, no members can link. Otherwise only the members near
-   enough to the other pivot are compared with it, and only those near enough
-   with single members of its cell.
+   and both cells' extents, no members can link. Otherwise the members near enough
+   are compared with the other pivot, and with those members of its cell that can
+   still be within the radius.
 
 Unrelated texts are all at distance 1 from each other, where pivots alone can't
 part them; hence the regions. Sets that are equal are one point from the start,
@@ -22,7 +22,7 @@ much as their number and not its square.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -206,28 +206,44 @@ class Metric:
         return (self.docs.join(ids, self.docs["doc_id"].eqNullSafe(ids["id"]), "left_semi").select("text")
                 .mapInArrow(run, "node long, text string").dropDuplicates(["node"]))
 
-    def measure(self, pairs: DataFrame, step: str) -> DataFrame:
-        """Add ``common`` and ``either``, the sizes of intersection and union, and
-        ``distance`` to a stored table of pairs of nodes ``a`` and ``b``."""
+    def _together(self, pairs: DataFrame, work: Callable[[np.ndarray, np.ndarray], object], kind: str,
+                  arrow: pa.DataType) -> DataFrame:
+        """Add ``found``, what ``work`` makes of the two sets of each pair of
+        nodes ``a`` and ``b``; ``pairs`` is a stored table."""
         texts = pinned(self._texts(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "texts")
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pairs.schema.fields)
         words = self.words
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                common, either = [], []
-                for x, y in zip(*(c.to_pylist() for c in batch.columns[-2:]), strict=True):
-                    x, y = shingles(x, words), shingles(y, words)
-                    common.append(len(np.intersect1d(x, y, assume_unique=True)))
-                    either.append(len(x) + len(y) - common[-1])
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:-2], pa.array(common, pa.int32()), pa.array(either, pa.int32())],
-                    [*batch.schema.names[:-2], "common", "either"])
+                found = [work(shingles(x, words), shingles(y, words))
+                         for x, y in zip(*(c.to_pylist() for c in batch.columns[-2:]), strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(found, arrow)],
+                                                 [*batch.schema.names[:-2], "found"])
 
         one, other = (texts.select(F.col("node").alias(x), F.col("text").alias(f"_{x}")) for x in "ab")
-        measured = (pairs.join(one, "a").join(other, "b").select(*pairs.columns, "_a", "_b")
-                    .mapInArrow(run, f"{fields}, common int, either int"))
-        return pinned(measured.withColumn("distance", 1 - F.col("common") / F.col("either")), step)
+        return (pairs.join(one, "a").join(other, "b").select(*pairs.columns, "_a", "_b")
+                .mapInArrow(run, f"{fields}, found {kind}"))
+
+    def measure(self, pairs: DataFrame, step: str) -> DataFrame:
+        """Add ``common`` and ``either``, the sizes of intersection and union, and
+        ``distance`` to ``pairs``."""
+        def sizes(x: np.ndarray, y: np.ndarray) -> list[int]:
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            return [common, len(x) + len(y) - common]
+
+        return pinned(
+            self._together(pairs, sizes, "array<int>", pa.list_(pa.int32()))
+            .select(*pairs.columns, F.col("found")[0].alias("common"), F.col("found")[1].alias("either"))
+            .withColumn("distance", 1 - F.col("common") / F.col("either")), step)
+
+    def extras(self, pairs: DataFrame, step: str) -> DataFrame:
+        """``a``, ``b``, ``shingle``: what the set of ``a`` has beyond that of ``b``."""
+        def beyond(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            return np.setdiff1d(x, y, assume_unique=True).view(np.int64)
+
+        return pinned(self._together(pairs, beyond, "array<bigint>", pa.list_(pa.int64()))
+                      .select("a", "b", F.explode("found").alias("shingle")), step)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -312,6 +328,31 @@ def _measure_pivots(shared: DataFrame, metric: Metric, percent: int, turn: int)
     return metric.measure(pinned(nearest, "nearest"), "measured")
 
 
+def _boundary(near: DataFrame, members: DataFrame, metric: Metric, percent: int) -> DataFrame:
+    """Pairs of a set ``a`` near a cell's pivot and a member ``b`` that can link.
+
+    What ``a`` shares with any member is at most what it shares with the pivot,
+    and of the rest what occurs in some member. An altered copy whose changes are
+    its own is told apart from a whole cell by that, without meeting its members.
+    """
+    t = percent / 100
+    rest = metric.extras(pinned(near.select("a", "b"), "near"), "rest")
+    inside = members.join(near.select(F.col("b").alias("cell")).distinct(), "cell", "left_semi")
+    known = metric.extras(pinned(inside.where("node != cell").select(F.col("node").alias("a"), F.col("cell").alias("b")),
+                                 "inside"), "known").select("b", "shingle").distinct()
+    covered = rest.join(known, ["b", "shingle"]).groupBy("a", "b").agg(F.count("*").alias("more"))
+    most = F.col("common") + F.coalesce("more", F.lit(0)) + 1e-6
+    smallest = inside.groupBy(F.col("cell").alias("b")).agg(F.min("size").alias("smallest"))
+    able = pinned(near.join(covered, ["a", "b"], "left").join(smallest, "b")
+                  .where(most >= t / (1 + t) * (F.col("size") + F.greatest(F.col("smallest"), F.col("size") * t)))
+                  .select("a", F.col("b").alias("cell"), "distance", F.col("size").alias("own"), most.alias("most")), "able")
+    return pinned(
+        able.join(inside, "cell")
+        .where((F.abs(F.col("distance") - F.col("within")) <= 1 - t + 1e-9)
+               & (F.col("most") >= t / (1 + t) * (F.col("own") + F.col("size"))))
+        .select("a", F.col("node").alias("b")).where("a != b").distinct(), "boundary")
+
+
 def links(docs: DataFrame, surveyed: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``node``, ``root``: the components of all links between nodes."""
     radius = 1 - percent / 100 + 1e-9
@@ -362,24 +403,24 @@ def links(docs: DataFrame, surveyed: DataFrame, words: int = WORDS, percent: int
     across = metric.measure(pinned(meeting.select("a", "b", "extent_a", "extent_b"), "meeting"), "across")
     edges.append(across.where(_linked(percent)).select("a", "b"))
 
-    # Members near enough to the other cell's pivot, then pairs of members.
+    # Where only members may link, those of the smaller cell go to the other's pivot.
     apart = across.where(~_linked(percent) & ~single & (
         F.col("distance") <= radius + F.col("extent_a") + F.col("extent_b")))
-    members = pinned(
-        cells.select(F.col("b").alias("cell"), F.col("a").alias("node"), F.col("distance").alias("within"))
-        .union(apart.select("a", "a", F.lit(0.0))).union(apart.select("b", "b", F.lit(0.0))).distinct(), "members")
-    reach = pinned(
-        apart.withColumnsRenamed({"a": "cell", "b": "pivot", "distance": "apart"})
-        .join(members, "cell").where(F.col("apart") - F.col("within") <= radius + F.col("extent_b"))
-        .select(F.col("node").alias("a"), F.col("pivot").alias("b"), "extent_b").distinct(), "reach")
+    wide = F.col("extent_a") >= F.col("extent_b")
+    apart = apart.select(F.when(wide, F.col("a")).otherwise(F.col("b")).alias("pivot"),
+                         F.when(wide, F.col("b")).otherwise(F.col("a")).alias("cell"),
+                         F.greatest("extent_a", "extent_b").alias("extent"), F.col("distance").alias("apart"))
+    members = cells.select(F.col("b").alias("cell"), F.col("a").alias("node"), F.col("distance").alias("within"))
+    members = pinned(members.union(apart.select("cell", "cell", F.lit(0.0))).union(
+        apart.select("pivot", "pivot", F.lit(0.0))).distinct().join(sizes, "node"), "members")
+    reach = pinned(apart.join(members, "cell").where(F.col("apart") - F.col("within") <= radius + F.col("extent"))
+                   .select(F.col("node").alias("a"), F.col("pivot").alias("b"), "extent", "size").distinct(), "reach")
     if not reach.isEmpty():
         reach = metric.measure(reach, "reached")
-        last = pinned(
-            reach.where(F.col("distance") <= radius + F.col("extent_b"))
-            .select("a", F.col("b").alias("cell"), "distance").join(members, "cell")
-            .where(F.abs(F.col("distance") - F.col("within")) <= radius)
-            .select("a", F.col("node").alias("b")).where("a != b").distinct(), "boundary")
-        edges += [x.where(_linked(percent)).select("a", "b") for x in (reach, metric.measure(last, "boundary-links"))]
+        edges.append(reach.where(_linked(percent)).select("a", "b"))
+        near = reach.where(~_linked(percent) & (F.col("distance") <= radius + F.col("extent")))
+        last = _boundary(near, members, metric, percent)
+        edges.append(metric.measure(last, "boundary-links").where(_linked(percent)).select("a", "b"))
     return components(reduce(DataFrame.union, edges))
 
 
