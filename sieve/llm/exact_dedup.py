@@ -34,9 +34,10 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Da
 
 
 def _names(rows: DataFrame, keys: list[str], step: str) -> DataFrame:
-    """Number the keys that occur more than once, in their sort order."""
+    """Number the keys that occur more than once, in their sort order within each
+    partition; equal keys share a partition, so a number stands for one key."""
     repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
-    return pinned(repeated.orderBy(*keys).withColumn("name", F.monotonically_increasing_id()), step)
+    return pinned(repeated.sortWithinPartitions(*keys).withColumn("name", F.monotonically_increasing_id()), step)
 
 
 def _fully_named(named: DataFrame, step: str) -> DataFrame:
