@@ -68,13 +68,18 @@ def accuracy(predictions: DataFrame, prediction: str = "prediction",
     return out.withColumn("accuracy", F.when(F.col("n") > 0, F.col("n_correct") / F.col("n")))
 
 
-def repeated_holdout(df: DataFrame, model: str = "tree", key: str = KEY,
+def repeated_holdout(df: DataFrame, model: str = "tree", key: str | None = None,
                      seeds: Sequence[int] = SEEDS, train_fraction: float = 0.7,
                      tree: TreeParams = TreeParams(), logreg: LogRegParams = LogRegParams()
                      ) -> DataFrame:
     """Per seed: split, fit, score and measure; the logistic model's threshold
-    is tuned on training F1. Returns ``seed, n_test, n_correct, accuracy,
+    is tuned on training F1. ``df`` has ``label`` and ``features``, an array or a
+    vector. Splits go by ``key``, by default ``line_key``; a table without one is
+    split by row, which repeats as long as its rows keep their order. Returns ``seed, n_test, n_correct, accuracy,
     result_line`` (plus ``threshold`` for the logistic model)."""
+    key = key or KEY
+    if key == KEY and KEY not in df.columns:
+        df = df.withColumn(KEY, F.monotonically_increasing_id())
     h = Holdout(df, key, train_fraction)
     if model == "tree":
         r = h.tree_results(seeds, tree).select("seed", F.col("n").alias("n_test"),

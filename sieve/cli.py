@@ -4,7 +4,7 @@
     spark-submit sieve/cli.py logreg LANDING OUTPUT [--quarantine Q] [--report R]
 
 Options: ``--seeds 0-9`` (a range or a comma list), ``--train-fraction 0.7``,
-``--width 41`` (feature fields per line). Every argument is checked before a
+``--width`` (feature fields per line, by default the most common number). Every argument is checked before a
 Spark session is started; the session takes its settings from spark-submit.
 """
 
@@ -39,7 +39,7 @@ def build_spec(argv: list[str]) -> JobSpec:
     p.add_argument("--report", help="folder for per-seed logistic reports")
     p.add_argument("--seeds", type=parse_seeds, default=tuple(range(10)))
     p.add_argument("--train-fraction", type=float, default=0.7)
-    p.add_argument("--width", type=int, default=41)
+    p.add_argument("--width", type=int, default=None)
     a = p.parse_args(argv)
     spec = JobSpec(a.landing, a.output, a.model, a.quarantine, a.report, a.seeds,
                    a.train_fraction, a.width)

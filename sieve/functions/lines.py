@@ -43,7 +43,7 @@ def is_blank(value: Column) -> Column:
 
 
 def strip_trailing_commas(value: Column) -> Column:
-    return F.regexp_replace(value, ",+$", "")
+    return F.rtrim(value, F.lit(","))
 
 
 def tokens(value: Column) -> Column:
@@ -76,7 +76,7 @@ def valid_line_pattern(width: int) -> str:
     are only evaluated for the rare rejected line.
     """
     field = rf"{WS_CLASS}*{DECIMAL}{WS_CLASS}*"
-    return rf"^({field},){{{width}}}[^,]*$"
+    return rf"^({field},){{{width}}}[^,]*\z"
 
 
 def parse_numbers(toks: Column, width: int) -> Column:
@@ -97,7 +97,7 @@ def all_finite(nums: Column) -> Column:
 
 def _token_is_number(t: Column) -> Column:
     tt = trim_ws(t)
-    return tt.rlike(rf"^{DECIMAL}$") | tt.rlike(rf"^{NON_FINITE}$")
+    return tt.rlike(rf"^{DECIMAL}\z") | tt.rlike(rf"^{NON_FINITE}\z")
 
 
 def numbers_if_well_formed(stripped: Column, toks: Column, width: int) -> Column:

@@ -17,11 +17,7 @@ score of a group into one task, so instead:
 3. running sums are taken within each slice, and the totals of earlier
    slices (a table of at most ``groups + slices`` rows) are added back.
 
-A per-score table of at most ``SMALL_CURVE_ROWS`` rows (checked by counting
-it) skips the slicing: one window per group cannot exceed that size.
-
-The approximate variants work from a fixed-width score histogram whose size
-is bounded by construction.
+The approximate variants thin the exact curve to a bounded number of points.
 """
 
 from __future__ import annotations
@@ -55,9 +51,6 @@ def _slice_count(df: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-SMALL_CURVE_ROWS = 1_000_000
-
-
 def _running(df: DataFrame, group_cols: list[str], extra: list[str]) -> DataFrame:
     """Running sums of pos/neg in falling score order within each partition
     of ``group_cols + extra``, with group totals."""
@@ -68,27 +61,16 @@ def _running(df: DataFrame, group_cols: list[str], extra: list[str]) -> DataFram
 
 
 def cumulative_counts(counts: DataFrame, group_cols: list[str],
-                      n_slices: int | None = None,
-                      small_rows: int = SMALL_CURVE_ROWS) -> DataFrame:
+                      n_slices: int | None = None) -> DataFrame:
     """Add ``tp, fp`` (running sums in falling score order) and ``P, N``.
 
     ``counts`` has one row per (group, score) with ``pos`` and ``neg``. It is
-    kept in memory (spilling to disk) and counted first. When it has at most
-    ``small_rows`` rows, a window per group is cheap and safe: no group can
-    exceed that size. Otherwise the table is cut into range slices as the
-    module describes, so no task holds more than one slice.
+    cut into range slices as the module describes, so no task holds more than
+    one slice.
     """
     spark = counts.sparkSession
     checkpoint_root(spark)
     kept = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    if n_slices is None and kept.count() <= small_rows:
-        whole = Window.partitionBy(*group_cols)
-        run = _running(kept, group_cols, [])
-        return run.select(
-            *group_cols, SCORE, "pos", "neg",
-            F.col("_lp").cast("bigint").alias("tp"), F.col("_ln").cast("bigint").alias("fp"),
-            F.sum("pos").over(whole).cast("bigint").alias("P"),
-            F.sum("neg").over(whole).cast("bigint").alias("N"))
     n = n_slices or _slice_count(counts)
     g = [F.col(c) for c in group_cols]
     # the range partitioner samples the kept counts in a separate job; the
@@ -222,40 +204,16 @@ def thinned_points(points: DataFrame, group_cols: list[str], cell: float = 0.005
         [*group_cols, "threshold"])
 
 
-def histogram_counts(df: DataFrame, group_cols: list[str], n_bins: int = 100000,
-                     score: str = SCORE, label: str = LABEL) -> DataFrame:
-    """Score histogram for scores in [0, 1]: at most ``n_bins + 1`` rows per
-    group, keyed by the bin's lower edge (out-of-range scores are clamped)."""
-    lab = F.col(label)
-    clean = df.where(F.col(score).isNotNull() & lab.isin(0.0, 1.0))
-    b = F.least(F.greatest(F.floor(F.col(score) * n_bins), F.lit(0)), F.lit(n_bins))
-    return clean.groupBy(*group_cols, (b / float(n_bins)).alias(SCORE)).agg(
-        F.count(F.when(lab == 1.0, 1)).cast("bigint").alias("pos"),
-        F.count(F.when(lab == 0.0, 1)).cast("bigint").alias("neg"),
-    )
-
-
 def approx_auc(df: DataFrame, group_cols: list[str], score: str = SCORE,
-               label: str = LABEL, hist_bins: int = 100000, cell: float = 0.005) -> DataFrame:
+               label: str = LABEL, cell: float = 0.005) -> DataFrame:
     """AUC from at most ``2 * (2 / cell + 1)`` curve points.
 
-    Scores are first reduced to a fixed histogram (bounded size), the curve is
-    traced over histogram bins, thinned as in ``thinned_points``, and the
-    trapezoid area is taken over the kept points. The thinning error is at
+    The exact curve, with a point for every distinct score, is thinned as in
+    ``thinned_points``, and the trapezoid area is taken over the kept points. The thinning error is at
     most ``cell / 2`` (each cell adds at most its area's half, and the cells'
     widths sum to at most 1). Returns ``n_pos, n_neg, n_bins, auc_approx``.
     """
-    hist = histogram_counts(df, group_cols, hist_bins, score, label)
-    byg = Window.partitionBy(*group_cols).orderBy(F.desc(SCORE)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group_cols)
-    pts = hist.select(
-        *group_cols, F.col(SCORE).alias("threshold"),
-        F.sum("pos").over(byg).alias("tp"), F.sum("neg").over(byg).alias("fp"),
-        F.sum("pos").over(whole).alias("P"), F.sum("neg").over(whole).alias("N"),
-    ).select(*group_cols, "threshold", "P", "N",
-             _ratio(F.col("fp"), F.col("N")).alias("fpr"),
-             _ratio(F.col("tp"), F.col("P")).alias("tpr"))
+    pts = curve_points(df, group_cols, score, label)
     counts = pts.groupBy(*group_cols).agg(F.first("P").alias("n_pos"), F.first("N").alias("n_neg"))
     kept = thinned_points(pts, group_cols, cell)
     order = Window.partitionBy(*group_cols).orderBy(F.desc("threshold"))

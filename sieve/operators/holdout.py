@@ -16,14 +16,13 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sieve.functions.split import is_train, train_cut
 from sieve.functions.text import result_line
 from sieve.operators import curves
-from sieve.operators.models import (LogRegParams, TrainingSetError, TreeParams, fit_logreg,
+from sieve.operators.models import (LogRegParams, TrainingSetError, TreeParams, as_vectors, fit_logreg,
                                     fit_tree, predict, score_logreg)
 
 SEEDS = tuple(range(10))
@@ -48,7 +47,7 @@ class Holdout:
         self.key = key
         self.train_fraction = train_fraction
         self.threads = max(1, threads)
-        prepared = data.select(key, "label", array_to_vector(F.col("features")).alias("features"))
+        prepared = as_vectors(data.select(key, "label", "features"))
         self.data = prepared.persist(StorageLevel.MEMORY_AND_DISK) if persist else prepared
         self._models: dict[tuple, object] = {}
         self._lock = threading.Lock()

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.functions.lines import DEFAULT_WIDTH, DEFAULT_ZERO_CLASS
+from sieve.functions.lines import DEFAULT_ZERO_CLASS
 from sieve.functions.split import train_cut
 from sieve.operators import curves, models, parsing
 from sieve.operators.holdout import SEEDS, Holdout, with_result_line
@@ -40,7 +40,7 @@ class JobSpec:
     report_path: str | None = None
     seeds: tuple[int, ...] = SEEDS
     train_fraction: float = 0.7
-    width: int = DEFAULT_WIDTH
+    width: int | None = None
     zero_class: str = DEFAULT_ZERO_CLASS
     tree: TreeParams = TreeParams()
     logreg: LogRegParams = LogRegParams()
@@ -57,7 +57,7 @@ class JobSpec:
         if not all(isinstance(s, int) and s >= 0 for s in self.seeds):
             raise ValueError("seeds must be non-negative integers")
         train_cut(self.train_fraction)
-        if self.width < 1:
+        if self.width is not None and self.width < 1:
             raise ValueError(f"width must be positive, got {self.width}")
         outputs = [p for p in (self.output_path, self.quarantine_path, self.report_path) if p]
         if len(set(outputs)) != len(outputs) or self.landing_path in outputs:
@@ -67,8 +67,16 @@ class JobSpec:
 
 
 def keyed_lines(spark: SparkSession, landing_path: str) -> DataFrame:
+    """Landing lines with a key of file and line number. The file counts from the
+    landing folder, so moving the folder changes no key and no split."""
     lines = read_landing_text(spark, landing_path)
-    return lines.withColumn(KEY, F.concat_ws("#", "file_name", F.col("line_no").cast("string")))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = F.lit(fs.makeQualified(path).toUri().getRawPath().rstrip("/") + "/")
+    below = F.instr("file_name", root)
+    own = F.when(below > 0, F.substr("file_name", below + F.length(root))).otherwise(
+        F.substring_index("file_name", "/", -1))
+    return lines.withColumn(KEY, F.concat_ws("#", own, F.col("line_no").cast("string")))
 
 
 def write_logreg_report(spark: SparkSession, h: Holdout, seeds: Sequence[int],
@@ -91,10 +99,17 @@ def write_logreg_report(spark: SparkSession, h: Holdout, seeds: Sequence[int],
 
 
 def run_holdout_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
-    """Run the job described by ``spec`` and return its per-seed results."""
+    """Run the job described by ``spec`` and return its per-seed results.
+
+    Without a width, the most common one counts. Rejected lines go to the
+    quarantine; without one, the first of them stops the job.
+    """
     spec.validate()
-    ann = parsing.annotate_lines(keyed_lines(spark, spec.landing_path), spec.width,
-                                 spec.zero_class)
+    lines = keyed_lines(spark, spec.landing_path)
+    width = spec.width or int(parsing.infer_width(lines).first()["width"])
+    if not spec.quarantine_path:
+        parsing.parse_lines(lines, width, spec.zero_class, "strict", keep=(KEY,))
+    ann = parsing.annotate_lines(lines, width, spec.zero_class)
     if spec.quarantine_path:
         write_table(ann.where(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "arrived_at", "reason", "value"), spec.quarantine_path)
@@ -109,7 +124,7 @@ def run_holdout_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
                 "seed", "n_test", "n_correct", "accuracy", "threshold")
             if spec.report_path:
                 write_logreg_report(spark, h, spec.seeds, spec.logreg,
-                                    [f"f{i}" for i in range(spec.width)], spec.report_path)
+                                    [f"f{i}" for i in range(width)], spec.report_path)
         results = with_result_line(r)
         # one row per seed: kept as a small local table so the output and the
         # returned results are the same numbers
@@ -124,7 +139,7 @@ def run_holdout_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
 def run_tree_job(spark: SparkSession, landing_path: str, output_path: str,
                  quarantine_path: str | None = None, seeds: Sequence[int] = SEEDS,
                  train_fraction: float = 0.7, params: TreeParams = TreeParams(),
-                 width: int = DEFAULT_WIDTH) -> DataFrame:
+                 width: int | None = None) -> DataFrame:
     return run_holdout_job(spark, JobSpec(landing_path, output_path, "tree", quarantine_path,
                                           None, tuple(seeds), train_fraction, width, tree=params))
 
@@ -132,7 +147,7 @@ def run_tree_job(spark: SparkSession, landing_path: str, output_path: str,
 def run_logreg_job(spark: SparkSession, landing_path: str, output_path: str,
                    quarantine_path: str | None = None, report_path: str | None = None,
                    seeds: Sequence[int] = SEEDS, train_fraction: float = 0.7,
-                   params: LogRegParams = LogRegParams(), width: int = DEFAULT_WIDTH
+                   params: LogRegParams = LogRegParams(), width: int | None = None
                    ) -> DataFrame:
     return run_holdout_job(spark, JobSpec(landing_path, output_path, "logreg", quarantine_path,
                                           report_path, tuple(seeds), train_fraction, width,

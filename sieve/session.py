@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -43,24 +42,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-SPREAD_BELOW = 8
-
-
-def spread(df):
-    """Spread an input that arrives in very few partitions over the cores.
-
-    A table stored as a single row group is read by one task, and so would
-    be every stage the optimizer fuses into the scan (filters are pushed into
-    it). Only inputs with fewer than ``SPREAD_BELOW`` partitions, which are
-    small on any cluster, are repartitioned and kept (memory, then disk), so
-    later stages run on all cores; larger inputs are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= min(cores, SPREAD_BELOW):
-        return df
-    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def local_session(cores: int = 8, shuffle_partitions: int = 8,
                   app_name: str = "sieve", checkpoint_dir: str | None = None,
                   driver_memory: str = "16g") -> SparkSession:

@@ -24,11 +24,12 @@ _LOW_BITS = (1 << 33) - 1
 
 def read_landing_text(spark: SparkSession, path: str, *,
                       recursive: bool = True,
-                      path_glob: str | None = "*.csv") -> DataFrame:
+                      path_glob: str | None = None) -> DataFrame:
     """Read landing text files as ``file_name, line_no, arrived_at, value``.
 
     ``file_name`` is the full file path, ``arrived_at`` the file's
-    modification time (when it landed).
+    modification time (when it landed). Every file is read unless ``path_glob``
+    names a pattern.
     """
     reader = spark.read.format("text").option("recursiveFileLookup", str(recursive).lower())
     if path_glob:

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 
-from sieve.session import spread
-
 CONN_LINES = "conn_lines"
 LABELED_POINTS = "labeled_points"
 DETECTOR_SCORES = "detector_scores"
@@ -19,22 +15,16 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-_SPREAD: dict[tuple[str, str], DataFrame] = {}
-_LOCK = threading.Lock()
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read a table as it is now."""
+    return spark.read.parquet(table_path(base, name))
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread_small: bool = True
-               ) -> DataFrame:
-    """Read a table. A table that arrives in very few partitions is spread
-    over the cores once per application (see ``sieve.session.spread``)."""
-    path = table_path(base, name)
-    if not spread_small:
-        return spark.read.parquet(path)
-    key = (spark.sparkContext.applicationId, path)
-    with _LOCK:
-        if key not in _SPREAD:
-            _SPREAD[key] = spread(spark.read.parquet(path))
-        return _SPREAD[key]
+def table_version(spark: SparkSession, base: str, name: str) -> tuple:
+    """Names, sizes and times of a table's files: changes when its data does."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)))
 
 
 def conn_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -50,11 +40,11 @@ def detector_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_configs(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, RUN_CONFIGS, spread_small=False)
+    return read_table(spark, base, RUN_CONFIGS)
 
 
 def feature_catalog(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, FEATURE_CATALOG, spread_small=False)
+    return read_table(spark, base, FEATURE_CATALOG)
 
 
 def feature_names(spark: SparkSession, base: str) -> list[str]:

@@ -5,8 +5,7 @@ a landing folder, oldest files first), keeps its progress in a checkpoint
 folder and writes through a sink that is safe to replay:
 
 - the file sink (exactly-once through its own commit log), or
-- ``foreachBatch`` writes that replace the output of that batch id (or the
-  affected key buckets), so a batch replayed after a failure rewrites the
+- ``foreachBatch`` writes that replace the output of that batch id, so a batch replayed after a failure rewrites the
   same rows instead of appending them twice.
 
 ``run_to_end`` drains everything available and stops, which is how a
@@ -30,6 +29,7 @@ from sieve.operators.models import named_columns
 from sieve.operators.sinks import write_partitions
 
 BATCH = "_batch"
+VERDICT = ["line_id", "detector", "score_id", "scored_at", "score", "label"]
 
 
 def landing_stream(spark: SparkSession, path: str, schema, max_files: int = 10) -> DataFrame:
@@ -85,15 +85,14 @@ def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 
 def slot_counts_stream(lines: DataFrame, updates_path: str, checkpoint: str,
                        late_hours: float = 24.0, width: int = DEFAULT_WIDTH,
-                       state_retention: str = "30 days",
                        trigger: dict | None = None) -> StreamingQuery:
     """Running anomaly/normal counts per (sensor_id, slot_start).
 
     A valid line counts when it lands at most ``late_hours`` after its slot
     ends; later lines are tallied as dropped. Counts live in Spark's state
     store (checkpointed, so a restart resumes them); each batch emits the
-    keys it changed, and they are written per batch id. Slots whose end lies
-    more than ``state_retention`` behind the newest slot seen are evicted.
+    keys it changed, and they are written per batch id. The state has a row per
+    sensor and slot and never expires, so a line counts however late it lands.
     """
     valid = parsing.annotate_lines(lines, width).where(F.col("reason").isNull())
     end = slots.slot_end(F.col("file_name"))
@@ -101,8 +100,7 @@ def slot_counts_stream(lines: DataFrame, updates_path: str, checkpoint: str,
     tagged = valid.select(
         "sensor_id", slots.slot_start(F.col("file_name")).alias("slot_start"),
         end.cast("timestamp").alias("slot_end"), "label", late.alias("late"))
-    counts = (tagged.withWatermark("slot_end", state_retention)
-              .groupBy("sensor_id", "slot_start", "slot_end").agg(
+    counts = (tagged.groupBy("sensor_id", "slot_start", "slot_end").agg(
                   F.count(F.when(~F.col("late") & (F.col("label") == 0.0), 1)).alias("n_anomaly"),
                   F.count(F.when(~F.col("late") & (F.col("label") == 1.0), 1)).alias("n_normal"),
                   F.count(F.when(F.col("late"), 1)).alias("n_dropped_late")))
@@ -129,49 +127,25 @@ def slot_counts_table(spark: SparkSession, updates_path: str) -> DataFrame:
 
 # -- latest verdicts ----------------------------------------------------------
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("line_id", "detector"), F.lit(n)).cast("int")
+def latest_verdicts_stream(scores: DataFrame, log_path: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Append verdicts to a log as they land, each batch under its own id.
 
-
-def merge_verdicts(spark: SparkSession, batch: DataFrame, log_path: str, latest_path: str,
-                   n_buckets: int = 64) -> None:
-    """Merge a batch of verdict rows into the stored log and latest table.
-
-    Both tables are partitioned by a hash bucket of (line_id, detector). Only
-    buckets the batch touches are read, merged (one row per score_id, so a
-    replayed or redelivered verdict is not counted twice) and rewritten.
+    A batch costs what it holds, whatever the log has already, and a stop can
+    only leave the running batch incomplete, which a restart replaces.
     """
-    new = verdicts.distinct_verdicts(batch).withColumn("bucket", _bucket(n_buckets))
-    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]  # <= n_buckets
-    if not touched:
-        return
-    cols = ["line_id", "detector", "score_id", "scored_at", "score", "label", "bucket"]
-    merged = new.select(*cols)
-    try:
-        old = spark.read.parquet(log_path).where(F.col("bucket").isin(touched)).select(*cols)
-        merged = old.unionByName(merged)
-    except Exception:  # first batch: no stored log yet
-        pass
-    merged = (verdicts.distinct_verdicts(merged).withColumn("bucket", _bucket(n_buckets))
-              .checkpoint(eager=True))  # pin the merge before overwriting what it read
-    write_partitions(merged, log_path, ["bucket"])
-    latest = verdicts.latest_verdicts(merged.withColumn("_n", F.lit(1)), n_prior="_n")
-    write_partitions(latest.withColumn("bucket", _bucket(n_buckets)), latest_path, ["bucket"])
-
-
-def latest_verdicts_stream(scores: DataFrame, log_path: str, latest_path: str, checkpoint: str,
-                           n_buckets: int = 64, trigger: dict | None = None) -> StreamingQuery:
-    spark = scores.sparkSession
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_verdicts(spark, batch, log_path, latest_path, n_buckets)
+        _write_batch(verdicts.distinct_verdicts(batch).select(*VERDICT), log_path, batch_id)
 
     return (scores.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def latest_table(spark: SparkSession, latest_path: str) -> DataFrame:
-    return spark.read.parquet(latest_path).select(*verdicts.LATEST_COLUMNS)
+def latest_table(spark: SparkSession, log_path: str) -> DataFrame:
+    """The latest verdict per line and detector in the log; a verdict delivered
+    again counts once."""
+    log = verdicts.distinct_verdicts(spark.read.parquet(log_path).select(*VERDICT))
+    return verdicts.latest_verdicts(log.withColumn("_n", F.lit(1)), n_prior="_n").select(*verdicts.LATEST_COLUMNS)
 
 
 # -- scoring with a saved model ---------------------------------------------

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from sieve.session import local_session
@@ -39,49 +37,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(base: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for f in sorted(os.listdir(base)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{base}/{f}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v.isoformat()
-    return v
-
-
-def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
-
-
-def rows_of_spark(df, columns):
-    return sorted((tuple(_norm(r[c]) for c in columns) for r in df.collect()), key=_key)
-
-
-def rows_of_sql(con, sql, columns):
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in columns]
-    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=_key)
-
-
-def assert_same(spark_df, con, sql, columns=None, rel_tol=1e-9):
-    columns = columns or spark_df.columns
-    got = rows_of_spark(spark_df, columns)
-    want = rows_of_sql(con, sql, columns)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-9), (g, w)
-            else:
-                assert a == b, (g, w)

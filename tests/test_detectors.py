@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, duck
+from frame_checks import assert_same, duck
 
 from sieve.plans import detectors
 

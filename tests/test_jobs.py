@@ -58,7 +58,7 @@ def test_tree_job_writes_lines_in_seed_order(spark, landing):
 
 def test_logreg_job_reports(spark, landing):
     out = tempfile.mkdtemp(prefix="out-")
-    res = jobs.run_logreg_job(spark, landing, f"{out}/results", report_path=f"{out}/report",
+    res = jobs.run_logreg_job(spark, landing, f"{out}/results", f"{out}/quarantine", f"{out}/report",
                               seeds=[0, 1, 2], width=2).collect()
     assert [r["seed"] for r in res] == [0, 1, 2]
     auc = spark.read.parquet(f"{out}/report/auc").collect()
@@ -74,7 +74,7 @@ def test_refuses_to_replace_foreign_output(spark, landing):
     with open(os.path.join(out, "keep.txt"), "w") as fh:
         fh.write("not ours\n")
     with pytest.raises(OutputPathError):
-        jobs.run_tree_job(spark, landing, out, seeds=[0], width=2)
+        jobs.run_tree_job(spark, landing, out, tempfile.mkdtemp() + "/bad", seeds=[0], width=2)
     assert os.path.exists(os.path.join(out, "keep.txt"))
 
 

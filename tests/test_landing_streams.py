@@ -85,7 +85,7 @@ def test_parse_stream_resumes_without_loss_or_duplicates(spark):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
-def test_verdict_merge_is_idempotent(spark):
+def test_verdict_log_survives_replays(spark):
     from sieve.operators import verdicts
     work = tempfile.mkdtemp(prefix="verdicts-")
     # made-up verdicts for the test: a repeated delivery, a re-score, nulls
@@ -95,10 +95,16 @@ def test_verdict_merge_is_idempotent(spark):
     df = spark.createDataFrame(rows, "score_id long, line_id long, detector string, scored_at string, "
                                      "score double, label double").withColumn(
         "scored_at", F.to_timestamp_ntz("scored_at"))
-    jobs.merge_verdicts(spark, df.where("score_id <= 2"), f"{work}/log", f"{work}/latest", 4)
-    jobs.merge_verdicts(spark, df, f"{work}/log", f"{work}/latest", 4)
-    jobs.merge_verdicts(spark, df, f"{work}/log", f"{work}/latest", 4)
-    got = jobs.latest_table(spark, f"{work}/latest")
+    def run(checkpoint):
+        jobs.run_to_end(lambda: jobs.latest_verdicts_stream(
+            jobs.landing_stream(spark, f"{work}/land", df.schema, 1), f"{work}/log", checkpoint))
+
+    df.where("score_id <= 2").coalesce(1).write.parquet(f"{work}/land/1")
+    run(f"{work}/ck")
+    df.coalesce(1).write.parquet(f"{work}/land/2")
+    run(f"{work}/ck")  # goes on after the stop
+    run(f"{work}/lost")  # a lost checkpoint replays all batches under their old ids
+    got = jobs.latest_table(spark, f"{work}/log")
     want = verdicts.latest_verdicts(df)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     r = got.where("line_id = 10").first()

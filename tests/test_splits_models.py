@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_same, duck
+from frame_checks import assert_same, duck
 from pyspark.sql import functions as F
 
 from sieve.operators import sampling
