@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm.common import pinned, table
+from sieve.llm.common import pinned, small, table
 
 BLOCK_BYTES = 4096
 
@@ -104,7 +104,7 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.count("*").alias("_rows"), F.count_if("kept").alias("_kept"), F.min("text_sha256").alias("_a"),
         F.max("text_sha256").alias("_b")).where("_rows > _kept or _rows > 1")
     fate = pinned(fate, "fates")
-    gone = fate.where("_rows = 1").select("_id")
+    gone = small(pinned(fate.where("_rows = 1").select("_id"), "gone"))
     out = docs.join(gone, docs[id_col] == gone["_id"], "left_anti")
     repeated = fate.where("_rows > 1").select("_id")
     if repeated.isEmpty():

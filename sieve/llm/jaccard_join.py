@@ -450,7 +450,7 @@ def one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     """The rows of ``docs`` of which one stays for each group of near duplicates:
     the one with the smallest id. Rows without an id stay."""
     gone = near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id")
-    return docs.join(pinned(gone, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(small(pinned(gone, "near-copies")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -128,7 +128,8 @@ def remixed(docs: DataFrame, **params) -> DataFrame:
     taken = mix(docs, **params).where("size > 0 and doc_id is not null").groupBy("doc_id").agg(
         F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).where("_times > 0")
     taken = pinned(taken.withColumnRenamed("doc_id", "_id"), "repeats")
-    return (docs.join(taken, docs["doc_id"] == taken["_id"])
+    # One row per document is never a small table, so both sides are shuffled.
+    return (docs.join(taken.hint("merge"), docs["doc_id"] == taken["_id"])
             .withColumn("_again", F.explode(F.sequence(F.lit(1), F.col("_times"))))
             .select(*docs.columns))
 
