@@ -69,6 +69,19 @@ def tree_node_table(spark: SparkSession, base: str) -> DataFrame:
     return models.tree_nodes(spark, model, names)
 
 
+def tree_feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Per seed, each feature's share of the gain of all splits, a split's gain
+    weighted by the training rows at its node: which traffic features drive the
+    verdict. All are 0 for a tree without splits."""
+    h = lines_holdout(spark, base)
+    fitted = h.fit_all(lambda s: h.tree(s, STANDARD_TREE), SEEDS)
+    shares = [(int(s), p, float(x)) for s, m in zip(SEEDS, fitted)
+              for p, x in enumerate(m.featureImportances.toArray())]
+    return (spark.createDataFrame(shares, "seed bigint, pos int, importance double")
+            .join(F.broadcast(catalog_names(spark, base)), "pos")
+            .select("seed", "pos", "name", "importance"))
+
+
 def tree_debug_description(spark: SparkSession, base: str) -> DataFrame:
     """The seed-0 tree as indented if/else text, one row per line."""
     model = lines_holdout(spark, base).tree(0, STANDARD_TREE)
