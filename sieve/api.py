@@ -94,7 +94,8 @@ def repeated_holdout(df: DataFrame, model: str = "tree", key: str | None = None,
 
 def write_results_text(results: DataFrame, path: str) -> str:
     """One result line per seed, in seed order, replacing earlier output."""
-    return write_result_lines(results, path)
+    write_result_lines(results, path)
+    return path
 
 
 def curve_points(df: DataFrame, group_cols: list[str] | None = None, score: str = "score",

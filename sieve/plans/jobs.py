@@ -125,13 +125,7 @@ def run_holdout_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
             if spec.report_path:
                 write_logreg_report(spark, h, spec.seeds, spec.logreg,
                                     [f"f{i}" for i in range(width)], spec.report_path)
-        results = with_result_line(r)
-        # one row per seed: kept as a small local table so the output and the
-        # returned results are the same numbers
-        rows = results.orderBy("seed").collect()
-        out = spark.createDataFrame(rows, results.schema)
-        write_result_lines(out, spec.output_path)
-        return out
+        return write_result_lines(with_result_line(r), spec.output_path)
     finally:
         h.unpersist()
 

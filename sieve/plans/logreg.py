@@ -19,7 +19,7 @@ from sieve.operators.models import LogRegParams
 from sieve.operators.sinks import write_result_lines, write_table
 from sieve.plans.context import catalog_names, lines_holdout, points_holdout
 from sieve.plans.trees import valid_points
-from sieve.session import scratch_path
+from sieve.session import stored_path
 from sieve.sources import tables
 
 STANDARD_LOGREG = LogRegParams()
@@ -120,16 +120,15 @@ def logreg_holdout_text_job(spark: SparkSession, base: str) -> DataFrame:
     """The ten-seed logistic holdout with tuned thresholds on the capture lines.
     Rejected lines, the per-seed report (coefficients, loss history, training
     ROC and AUC) and the result lines (one per seed, in seed order) are
-    written to fresh folders under the checkpoint root."""
+    written to ``quarantine``, ``report`` and ``results`` in
+    ``stored_path(spark, base, "logreg-holdout")``; a rerun replaces them."""
     from sieve.plans.jobs import write_logreg_report
     h = lines_holdout(spark, base)
-    write_table(parsing.rejected_lines(tables.conn_lines(spark, base)),
-                scratch_path(spark, "logreg-holdout-quarantine"))
-    out = logreg_results(h)
+    out = stored_path(spark, base, "logreg-holdout")
+    write_table(parsing.rejected_lines(tables.conn_lines(spark, base)), f"{out}/quarantine")
     write_logreg_report(spark, h, SEEDS, STANDARD_LOGREG, _names(spark, base),
-                        scratch_path(spark, "logreg-holdout-report"))
-    write_result_lines(out, scratch_path(spark, "logreg-holdout-results"))
-    return out
+                        f"{out}/report")
+    return write_result_lines(logreg_results(h), f"{out}/results")
 
 
 def logreg_holdout_table_job(spark: SparkSession, base: str) -> DataFrame:

@@ -7,10 +7,8 @@ select the hash splits.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions.text import error_rate, result_line
@@ -19,7 +17,7 @@ from sieve.operators.holdout import SEEDS, Holdout, with_result_line
 from sieve.operators.models import TreeParams
 from sieve.operators.sinks import save_model, write_result_lines, write_table
 from sieve.plans.context import catalog_names, lines_holdout, points_holdout, valid_conn_lines
-from sieve.session import checkpoint_root, scratch_path
+from sieve.session import scratch_path, stored_path
 from sieve.sources import tables
 
 STANDARD_TREE = TreeParams()
@@ -32,15 +30,15 @@ def tree_results(h: Holdout, seeds=SEEDS, params: TreeParams = STANDARD_TREE) ->
 
 
 def tree_holdout_text_job(spark: SparkSession, base: str) -> DataFrame:
-    """The ten-seed tree holdout on the capture lines. Rejected lines go to a
-    quarantine folder and the result lines (one per seed, in seed order) to a
-    results folder, both fresh folders under the checkpoint root."""
+    """The ten-seed tree holdout on the capture lines. Rejected lines go to
+    ``quarantine`` and the result lines (one per seed, in seed order) to
+    ``results`` in ``stored_path(spark, base, "tree-holdout")``; a rerun
+    replaces both."""
+    out = stored_path(spark, base, "tree-holdout")
     h = lines_holdout(spark, base)
     write_table(parsing.rejected_lines(tables.conn_lines(spark, base)),
-                scratch_path(spark, "tree-holdout-quarantine"))
-    out = tree_results(h)
-    write_result_lines(out, scratch_path(spark, "tree-holdout-results"))
-    return out
+                f"{out}/quarantine")
+    return write_result_lines(tree_results(h), f"{out}/results")
 
 
 def tree_fit_training_accuracy(spark: SparkSession, base: str) -> DataFrame:
@@ -98,8 +96,7 @@ def tree_test_error(spark: SparkSession, base: str) -> DataFrame:
 
 def saved_tree_path(spark: SparkSession, base: str) -> str:
     """Stable folder of the seed-0 two-stage tree model for a data folder."""
-    digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/models/tree-seed0-{digest}"
+    return stored_path(spark, base, "models/tree-seed0")
 
 
 def _named_lines(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
@@ -129,50 +126,37 @@ def tree_model_save_reload(spark: SparkSession, base: str) -> DataFrame:
 def per_sensor_tree_models(spark: SparkSession, base: str) -> DataFrame:
     """One standard tree per sensor, fit on its seed-0 training lines.
 
-    Sensors whose training lines lack a class are skipped. Each fit is a
-    distributed Spark ML job; fits run a few at a time.
+    Sensors whose training lines lack a class are skipped. The parsed lines are
+    stored by sensor, so each fit and its test read that sensor's files alone.
+    Each fit is a distributed Spark ML job; fits run a few at a time.
     """
     from sieve.functions.split import is_train
-    valid = valid_conn_lines(spark, base, keep=("line_id", "sensor_id"))
-    data = valid.select("line_id", "sensor_id", "label",
-                        array_to_vector("features").alias("features")).persist()
-    flag = is_train(F.col("line_id"), 0)
-    counts = data.groupBy("sensor_id").agg(
-        F.count(F.when(flag, 1)).alias("n_train"),
-        F.count(F.when(~flag, 1)).alias("n_test"),
-        F.count(F.when(flag & (F.col("label") == 0.0), 1)).alias("n0"),
-        F.count(F.when(flag & (F.col("label") == 1.0), 1)).alias("n1"))
-    eligible = [r["sensor_id"] for r in
-                counts.where((F.col("n0") > 0) & (F.col("n1") > 0)).select("sensor_id").collect()]
-
-    def fit_one(sensor: str):
-        train = data.where((F.col("sensor_id") == sensor) & flag)
-        return sensor, models.fit_tree(train, STANDARD_TREE)
-
     from concurrent.futures import ThreadPoolExecutor
-    schema = "sensor_id string, n_train bigint, n_test bigint, n_correct bigint, accuracy double"
-    try:
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            fitted = list(pool.map(fit_one, eligible))
-        scored = None
-        for sensor, model in fitted:
-            test = data.where((F.col("sensor_id") == sensor) & ~flag)
-            p = models.predict(model, test, ["sensor_id", "label"])
-            scored = p if scored is None else scored.unionByName(p)
-        if scored is None:
-            return spark.createDataFrame([], schema)
-        correct = scored.groupBy("sensor_id").agg(
-            F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("n_correct"))
-        out = counts.where(F.col("sensor_id").isin(eligible)).join(correct, "sensor_id", "left")
-        out = out.select(
-            "sensor_id", F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"),
-            F.coalesce("n_correct", F.lit(0)).cast("bigint").alias("n_correct"),
-            F.when(F.col("n_test") > 0, F.coalesce("n_correct", F.lit(0)) / F.col("n_test"))
-            .alias("accuracy"))
-        # one row per sensor: materialised so the training table can be released
-        return spark.createDataFrame(out.collect(), schema)
-    finally:
-        data.unpersist()
+    valid = valid_conn_lines(spark, base, keep=("line_id", "sensor_id")).withColumn(
+        "part", F.concat(F.lit("s"), F.hex("sensor_id")))  # a folder name for any id
+    path = scratch_path(spark, "lines-by-sensor")
+    # A busy sensor is spread over several tasks and files.
+    (valid.repartition("part", F.pmod(F.xxhash64("line_id"), F.lit(8)))
+     .write.partitionBy("part").parquet(path))
+    data = spark.read.schema(valid.schema).parquet(path)
+    flag = is_train(F.col("line_id"), 0)
+    counts = data.groupBy("sensor_id", "part").agg(
+        F.count_if(flag).alias("n_train"), F.count_if(~flag).alias("n_test"),
+        F.count_if(flag & (F.col("label") == 0.0)).alias("n0"),
+        F.count_if(flag & (F.col("label") == 1.0)).alias("n1"))
+
+    def fit_and_test(sensor: Row) -> tuple:
+        own = data.where(F.col("part") == sensor["part"]).select(
+            "line_id", "label", array_to_vector("features").alias("features"))
+        model = models.fit_tree(own.where(flag), STANDARD_TREE)
+        right = models.predict(model, own.where(~flag), ["label"]).where("prediction = label").count()
+        n_test = sensor["n_test"]
+        return (sensor["sensor_id"], sensor["n_train"], n_test, right, right / n_test if n_test else None)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = list(pool.map(fit_and_test, counts.where("part is not null and n0 > 0 and n1 > 0").collect()))
+    return spark.createDataFrame(
+        found, "sensor_id string, n_train bigint, n_test bigint, n_correct bigint, accuracy double")
 
 
 def valid_points(spark: SparkSession, base: str, width: int = 41) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -42,6 +43,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_path(spark: SparkSession, base: str, name: str) -> str:
+    """The folder under the shared checkpoint root where the job ``name`` keeps
+    its output for the data folder ``base``; the same on every run."""
+    digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{digest}"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8,
                   app_name: str = "sieve", checkpoint_dir: str | None = None,
                   driver_memory: str = "16g") -> SparkSession:
