@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +119,40 @@ class Holdout:
         with ThreadPoolExecutor(max_workers=min(self.threads, len(seeds))) as pool:
             return list(pool.map(fit_one, seeds))
 
+    def fit_both(self, seeds: Sequence[int] = SEEDS, tree: TreeParams = TreeParams(),
+                 logreg: LogRegParams = LogRegParams()) -> None:
+        """Fit the tree and the logistic model of every seed from one pool, so
+        small fits overlap."""
+        self.check_seeds(seeds)
+        jobs = [(self.tree, s, tree) for s in seeds] + [(self.logreg, s, logreg) for s in seeds]
+        with ThreadPoolExecutor(max_workers=self.threads) as pool:
+            list(pool.map(lambda job: job[0](*job[1:]), jobs))
+
+    def judged_unseen(self, rows: DataFrame, seeds: Sequence[int] = SEEDS, tree: TreeParams = TreeParams(),
+                      logreg: LogRegParams | None = None) -> DataFrame:
+        """Add ``unseen`` to ``rows`` (key, label, features): for each seed whose
+        models weren't trained on the row, ``seed`` and whether the tree and, if
+        asked for, the tuned logistic model get the label right (``tree``,
+        ``logreg``). A row meets all models in one pass."""
+        cuts = {}
+        if logreg is not None:
+            cuts = {r["seed"]: r["threshold"] for r in self.tuned_thresholds(seeds, logreg).collect()}
+        self.check_seeds(seeds)
+        self.fit_all(lambda s: self.tree(s, tree), seeds)
+        out, judged = as_vectors(rows), []
+        for s in seeds:
+            m = self.tree(s, tree)
+            out = m.transform(out, {m.predictionCol: f"_tree_{s}", m.rawPredictionCol: f"_raw_{s}", m.probabilityCol: ""})
+            found = [F.lit(int(s)).cast("bigint").alias("seed"), (F.col(f"_tree_{s}") == F.col("label")).alias("tree")]
+            if logreg is not None:
+                m = self.logreg(s, logreg)
+                out = m.transform(out, {m.predictionCol: "", m.rawPredictionCol: "", m.probabilityCol: f"_score_{s}"})
+                score = vector_to_array(F.col(f"_score_{s}"))[1]
+                above = score >= cuts[s] if logreg.inclusive else score > cuts[s]
+                found.append((above == (F.col("label") == 1.0)).alias("logreg"))
+            judged.append(F.when(~self._flag(s, None), F.struct(*found)))
+        return out.select(*rows.columns, F.array_compact(F.array(*judged)).alias("unseen"))
+
     # tree ---------------------------------------------------------------
     def tree_predictions(self, seed: int, params: TreeParams = TreeParams(), which: str = "test",
                          train_fraction: float | None = None, keep: list[str] | None = None
@@ -235,5 +270,30 @@ class Holdout:
         self.data.unpersist()
 
 
+class PeriodHoldout(Holdout):
+    """Holdout by time instead of by chance.
+
+    ``key`` numbers the periods in order. What other holdouts call a seed is a
+    period here: its rows are the test rows, those of all earlier periods the
+    training rows.
+    """
+
+    def _flag(self, seed: int, train_fraction: float | None):
+        return F.col(self.key) < F.lit(int(seed))
+
+    def test(self, seed: int, train_fraction: float | None = None) -> DataFrame:
+        return self.data.where(F.col(self.key) == F.lit(int(seed)))
+
+    def training_sizes(self) -> dict[int, int]:
+        """Training rows of every period whose training rows hold both classes."""
+        sizes, n, zeros = {}, 0, 0
+        for r in (self.data.groupBy(self.key).agg(F.count("*").alias("n"), F.count_if(F.col("label") == 0.0).alias("z"))
+                  .orderBy(self.key).collect()):  # one row per period
+            if 0 < zeros < n:
+                sizes[int(r[self.key])] = n
+            n, zeros = n + r["n"], zeros + r["z"]
+        return sizes
+
+
 def with_result_line(results: DataFrame) -> DataFrame:
     return results.withColumn("result_line", result_line(F.col("seed"), F.col("accuracy")))

@@ -98,13 +98,8 @@ def write_logreg_report(spark: SparkSession, h: Holdout, seeds: Sequence[int],
     return path
 
 
-def run_holdout_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
-    """Run the job described by ``spec`` and return its per-seed results.
-
-    Without a width, the most common one counts. Rejected lines go to the
-    quarantine; without one, the first of them stops the job.
-    """
-    spec.validate()
+def _load(spark: SparkSession, spec: JobSpec) -> tuple[int, DataFrame]:
+    """The width and all lines, parsed, with rejected ones in the quarantine."""
     lines = keyed_lines(spark, spec.landing_path)
     width = spec.width or int(parsing.infer_width(lines).first()["width"])
     if not spec.quarantine_path:
@@ -113,6 +108,17 @@ def run_holdout_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
     if spec.quarantine_path:
         write_table(ann.where(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "arrived_at", "reason", "value"), spec.quarantine_path)
+    return width, ann
+
+
+def run_holdout_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
+    """Run the job described by ``spec`` and return its per-seed results.
+
+    Without a width, the most common one counts. Rejected lines go to the
+    quarantine; without one, the first of them stops the job.
+    """
+    spec.validate()
+    width, ann = _load(spark, spec)
     valid = ann.where(F.col("reason").isNull()).select(KEY, "label", "features")
     h = Holdout(valid, KEY, spec.train_fraction)
     try:
@@ -146,3 +152,34 @@ def run_logreg_job(spark: SparkSession, landing_path: str, output_path: str,
     return run_holdout_job(spark, JobSpec(landing_path, output_path, "logreg", quarantine_path,
                                           report_path, tuple(seeds), train_fraction, width,
                                           logreg=params))
+
+
+def run_both_jobs(spark: SparkSession, landing_path: str, output_path: str,
+                  quarantine_path: str | None = None, seeds: Sequence[int] = SEEDS) -> DataFrame:
+    """Run both models' holdouts over one folder of text, parsed once.
+
+    File names and the number of features can be anything: every file is read,
+    and the most common width counts. The result lines go to ``tree`` and
+    ``logreg`` in ``output_path``. Returns per model and seed how many lines were
+    read, rejected, trained on and tested, and how many tested ones were right.
+    """
+    spec = JobSpec(landing_path, output_path, quarantine_path=quarantine_path, seeds=tuple(seeds))
+    spec.validate()
+    width, ann = _load(spark, spec)
+    n = ann.agg(F.count("*").alias("all"), F.count("reason").alias("rejected")).first()
+    h = Holdout(ann.where(F.col("reason").isNull()).select(KEY, "label", "features"), KEY)
+
+    def run(model: str, results: DataFrame) -> DataFrame:
+        written = write_result_lines(with_result_line(results), f"{output_path}/{model}")
+        n_train = F.lit(n["all"] - n["rejected"]) - F.col("n_test")
+        return written.select(
+            F.lit(model).alias("model"), "seed", F.lit(width).cast("int").alias("width"),
+            F.lit(n["all"]).cast("bigint").alias("n_lines"), F.lit(n["rejected"]).cast("bigint").alias("n_rejected"),
+            n_train.cast("bigint").alias("n_train"), "n_test", "n_correct", "accuracy")
+
+    try:
+        h.fit_both(seeds)
+        return run("tree", h.tree_results(seeds).withColumnRenamed("n", "n_test")).union(
+            run("logreg", h.logreg_results(seeds)))
+    finally:
+        h.unpersist()

@@ -120,3 +120,15 @@ def test_cli_arguments():
     assert cli.main(["tree", "in/", "in/"]) == 2
     with pytest.raises(SystemExit):
         cli.build_spec(["forest", "in/", "out/"])
+
+
+def test_both_jobs_on_one_folder(spark, landing):
+    out = tempfile.mkdtemp(prefix="out-")
+    rows = jobs.run_both_jobs(spark, landing, f"{out}/results", f"{out}/bad", seeds=(0, 1)).collect()
+    assert sorted((r["model"], r["seed"]) for r in rows) == [("logreg", 0), ("logreg", 1), ("tree", 0), ("tree", 1)]
+    assert {(r["width"], r["n_lines"], r["n_rejected"]) for r in rows} == {(2, 6 * 123 + 1, 19)}
+    assert all(r["n_train"] + r["n_test"] == 6 * 120 for r in rows)
+    alone = jobs.run_holdout_job(spark, jobs.JobSpec(landing, f"{out}/tree", quarantine_path=f"{out}/bad2", seeds=(0, 1)))
+    assert [(r["seed"], r["n_correct"]) for r in rows if r["model"] == "tree"] == [
+        (r["seed"], r["n_correct"]) for r in alone.collect()]
+    assert spark.read.text(f"{out}/results/logreg").count() == 2
