@@ -166,15 +166,14 @@ def detector_max_f_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def detector_best_threshold(spark: SparkSession, base: str) -> DataFrame:
-    scored = _scored(spark, base)
-    best = curves.best_threshold(curves.f_measure_curve(scored, G), G)
-    # one row per detector on the small side of the join
-    joined = scored.join(F.broadcast(best.select("detector", "threshold")), G)
-    counts = curves.accuracy_at_cut(joined, G, F.col("threshold"))
-    return best.join(counts, G).select(
-        "detector", "threshold", "max_f_measure", "n", "n_correct_strict",
-        "n_correct_inclusive",
-        (F.col("n_correct_strict") / F.col("n")).alias("accuracy_strict"),
+    # The curve's own counts at the best point tell what either cut gets right.
+    at = F.struct("f_measure", "threshold", "tp", "fp", "pos", "neg", "P", "N")
+    best = curves.curve_points(_scored(spark, base), G).groupBy(*G).agg(F.max(at).alias("b")).select(*G, "b.*")
+    counted = best.select(
+        *G, "threshold", F.col("f_measure").alias("max_f_measure"), F.expr("P + N").alias("n"),
+        F.expr("tp - pos + N - fp + neg").alias("n_correct_strict"), F.expr("tp + N - fp").alias("n_correct_inclusive"))
+    return counted.select(
+        "*", (F.col("n_correct_strict") / F.col("n")).alias("accuracy_strict"),
         (F.col("n_correct_inclusive") / F.col("n")).alias("accuracy_inclusive"))
 
 
