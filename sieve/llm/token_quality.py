@@ -4,11 +4,15 @@ A public vocabulary tells unusual text by how it falls to pieces. Encoded
 binaries and keyboard noise give few characters per token, text outside the
 vocabulary falls back to single bytes, and repetition lowers the entropy of the
 tokens. What is usual differs between scripts, so each script has its own band.
+Within Latin script it differs by how many letters bear diacritics, since few of
+these have tokens of their own. Random letters fall into tokens much like prose in
+a rare language, but unlike any prose they use all letters about equally often.
 """
 
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -32,12 +36,19 @@ class Band(NamedTuple):
     max_chars_per_token: float
     max_byte_share: float
     min_entropy: float
+    min_letter_match: float = 0.0  # chance that two letters of the text are the same
 
 
 #: Wide bands for a 32,000-piece vocabulary of mostly European text; running
-#: prose lies well inside them, encoded data and noise outside.
+#: prose lies well inside them, encoded data and noise outside. Clean prose has
+#: 1.8 characters per token or more in Latin script with few diacritics, 1.4 in
+#: Vietnamese, Navajo and Pinyin, and 1.15 in Yoruba; in capitals 1.0 and 0.9 of
+#: the latter two groups. Two of its letters match with a chance of 0.05 or more
+#: (Vietnamese 0.042), random ones of 26 with 0.038.
 BANDS = {
-    "latin": Band(1.5, 12.0, 0.25, 3.0),
+    "latin": Band(1.5, 12.0, 0.25, 3.0, 0.043),
+    "latin, many letters marked": Band(0.95, 12.0, 0.50, 3.0, 0.035),
+    "latin, most letters marked": Band(0.8, 12.0, 0.50, 3.0, 0.035),
     "greek": Band(0.7, 12.0, 0.50, 3.0),
     "cyrillic": Band(1.2, 12.0, 0.30, 3.0),
     "hebrew": Band(0.6, 8.0, 0.60, 2.5),
@@ -49,6 +60,12 @@ BANDS = {
     "other": Band(0.2, 12.0, 1.00, 2.0),
 }
 
+#: Shares of letters with diacritics from which the bands for many and for most
+#: hold, the share above which a text is no prose, and the least share of letters
+#: beyond Latin-1 for these bands: UTF-8 read as Latin-1 has many diacritics too,
+#: but no such letters.
+MANY, MOST, TOO_MANY, BEYOND_LATIN_1 = 0.08, 0.36, 0.6, 0.04
+
 #: First code points of runs of Unicode blocks, with the script they hold.
 BLOCKS = [
     (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "other"), (0x0590, "hebrew"),
@@ -86,6 +103,26 @@ def main_script(text: str) -> str:
     return max(counts, key=lambda name: (counts[name], name))
 
 
+def latin_letters(text: str) -> tuple[str, float]:
+    """The band of a text in Latin script, and the chance that two of its
+    letters are the same, whatever their case."""
+    if text.isascii():
+        codes = np.frombuffer(text.lower().encode(), dtype=np.uint8)
+    else:
+        codes = np.frombuffer(unicodedata.normalize("NFC", text.lower()).encode("utf-32-le", "replace"), np.uint32)
+        codes = codes[(codes < 0x2B0) | (codes >= 0x1E00) & (codes < 0x1F00)]
+    counts = np.bincount(codes, minlength=0x100)
+    counts[:ord("a")] = counts[ord("z") + 1:0xDF] = counts[ord("\u00f7")] = 0
+    n = int(counts.sum())
+    if n < 2:
+        return "latin", 1.0
+    marked, beyond = counts[0xDF:].sum() / n, counts[0x100:].sum() / n
+    band = "latin"
+    if MANY <= marked <= TOO_MANY and beyond >= BEYOND_LATIN_1:
+        band = "latin, most letters marked" if marked >= MOST else "latin, many letters marked"
+    return band, float((counts * (counts - 1)).sum() / (n * (n - 1)))
+
+
 def repeated_words(words: list[bytes]) -> int:
     """How many words stand in a window of three that occurs again."""
     if len(words) < 4:
@@ -123,9 +160,11 @@ def judge(text: str, path: str) -> tuple:
             part = counts[counts > 0] / len(ids)
             chars, share = len(text) / len(ids), float(is_byte[ids].mean())
             entropy = float(-(part * np.log2(part)).sum())
-            band = BANDS[script]
+            name, match = latin_letters(text) if script == "latin" else (script, 1.0)
+            band = BANDS[name]
             good = (band.min_chars_per_token <= chars <= band.max_chars_per_token
-                    and share <= band.max_byte_share and entropy >= band.min_entropy)
+                    and share <= band.max_byte_share and entropy >= band.min_entropy
+                    and match >= band.min_letter_match)
     return (n, len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             repeated_lines(text), repeats, failed, good and not failed, script, chars, share, entropy)
 
@@ -137,7 +176,8 @@ def quality(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_i
     Returns a row per input row: ``id_col`` and the columns of ``SCHEMA``. A
     text fails the base rules (``base_failed``) with fewer than 50 words or if
     more than half of its words stand in repeated windows of three; it is
-    ``kept`` if it passes them and its tokens lie in the band of its script.
+    ``kept`` if it passes them and its tokens and letters lie in the band of its
+    script, or within Latin script of its share of diacritics.
     A null or empty text has no words, null token measures, and is not kept.
     Repeated rows are judged alike; other columns are ignored.
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
@@ -132,6 +134,34 @@ def test_quality_measures(docs):
         os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))[6]
 
 
+@pytest.mark.parametrize("text", [
+    # made-up prose and the first article of the Universal Declaration of Human Rights
+    "Sáng nay trời mưa nhỏ, mẹ tôi dậy sớm để nấu phở cho cả nhà. Mùi nước dùng thơm lan khắp căn bếp, còn em gái tôi "
+    "thì vẫn ngủ say. Sau bữa sáng, bố chở tôi đến trường bằng chiếc xe máy cũ. Đường phố đông người, ai cũng vội vã.",
+    "Tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm và quyền lợi. Mọi con người đều được tạo hoá ban "
+    "cho lý trí và lương tâm và cần phải đối xử với nhau trong tình bằng hữu. Ai cũng được hưởng những quyền tự do này.",
+    "Gbogbo ènìyàn ni a bí ní òmìnira; iyì àti ẹ̀tọ́ kọ̀ọ̀kan sì dọ́gba. Wọ́n ní ẹ̀bùn ti làákàyè àti ti ẹ̀rí-ọkàn, ó sì yẹ "
+    "kí wọn ó máa hùwà sí ara wọn gẹ́gẹ́ bí ọmọ ìyá. Ní àárọ̀ yìí, màmá mi lọ sí ọjà láti ra ẹja àti ẹ̀fọ́. "
+    "Òjò ń rọ̀, ṣùgbọ́n ọ̀pọ̀lọpọ̀ ènìyàn ló wà níbẹ̀. Ó pàdé ọ̀rẹ́ rẹ̀ kan, wọ́n sì sọ̀rọ̀ fún ìgbà pípẹ́ nípa àwọn ọmọ wọn.",
+    "Watu wote wamezaliwa huru, hadhi na haki zao ni sawa. Wote wamejaliwa akili na dhamiri, hivyo yapasa watendeane "
+    "kindugu. Asubuhi hii mama alikwenda sokoni kununua samaki na mboga, kisha akarudi nyumbani kupika chakula cha "
+    "mchana kwa watoto wake. Baada ya chakula tulikwenda shambani pamoja na babu, tukavuna mahindi mpaka jioni.",
+], ids=["vietnamese", "vietnamese-2", "yoruba", "swahili"])
+def test_clean_prose_in_latin_script_is_kept(text):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    for prose in (text, text.upper(), unicodedata.normalize("NFD", text)):
+        assert token_quality.judge(prose, vocabulary)[5:8] == (False, True, "latin")
+    misread = text.encode().decode("latin-1")
+    assert text.isascii() or not token_quality.judge(misread, vocabulary)[6]
+
+
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "aăâbcdđeêghiklmnoôơpqrstuưvxyáàảãạấầẩẫậéèẻẽẹếềểễệ"])
+def test_random_letters_are_rejected(letters):
+    rng = random.Random(3)
+    noise = " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(80))  # made-up noise
+    assert not token_quality.judge(noise, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))[6]
+
+
 def test_licences(spark, docs):
     found = {r["doc_id"]: r for r in licence_scan.find_licences(docs).collect()}
     assert [(m["label"], m["start"]) for m in found[11]["matches"]] == [("mit", 2), ("mit", 6), ("apache", 8)]
