@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+import re
 
 from sieve.llm import chat_perspectives, main_text, url_rules, warc
 from sieve.session import scratch_path
@@ -81,3 +82,19 @@ def test_perspectives(spark):
         assert r["n_turns"] == 4
         assert [r["text"][s["start"]:s["start"] + s["length"]] for s in r["mask"]] == [f"{said}<|end|>\n"]
         assert f"<|assistant {name}|>" in r["text"] and r["text"].count("<|user ") == 2
+
+
+def test_perspectives_hold_the_whole_dialogue(spark):
+    # a made-up dialogue in which ann speaks early, bob in between and cem at the end
+    turns = [(1, i, "system" if i in (0, 699) else "ann" if i < 9 else "bob" if i < 690 else "cem", f"line {i}")
+             for i in range(700)]
+    turns += [(2, i, "ann" if i % 2 else "bob", f"line {i}") for i in range(250, 260)]
+    rows = chat_perspectives.perspectives(
+        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r["conv_id"], r["assistant"]) for r in rows) == [
+        (1, "ann"), (1, "bob"), (1, "cem"), (2, "ann"), (2, "bob")]
+    for r in rows:
+        own = [t for t in turns if t[0] == r["conv_id"]]
+        assert re.findall("line [0-9]+", r["text"]) == [t[3] for t in own]
+        assert [r["text"][s["start"]:s["start"] + s["length"]] for s in r["mask"]] == [
+            f"{t[3]}<|end|>\n" for t in own if t[2] == r["assistant"]]
