@@ -38,16 +38,26 @@ CONTENT_TAGS = frozenset({"article", "main"})
 BOILERPLATE_TAGS = frozenset({"nav", "footer", "aside", "form", "menu", "dialog", "header"})
 #: Words in class, id and role that speak for boilerplate or for content.
 BOILERPLATE_WORDS = frozenset(
-    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright disqus dialog discussion footer gdpr header login "
-    "masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo "
-    "promotion recommended related replies reply respond search share sharing sidebar signup skip social sponsor "
-    "sponsored subscribe subscription toolbar widget".split())
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert complementary consent contentinfo "
+    "cookie cookies copyright dialog gdpr login modal newsletter notice notices notification pagination popup promo "
+    "promotion share sharing signup skip social sponsor sponsored subscribe subscription widget".split())
+#: Words for texts by others or about other things, which may be articles too.
+OTHER_TEXTS = frozenset(
+    "comment commentlist comments discussion disqus recommended related replies reply respond".split())
+#: Words for parts of a page, which also name the layout of what contains such a part.
+LAYOUT_WORDS = frozenset(
+    "banner breadcrumb breadcrumbs footer header masthead menu nav navbar navigation search sidebar toolbar".split())
 CONTENT_WORDS = frozenset("article articlebody content entry main post story text".split())
+#: Words for an article, whose header has its title.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 #: Words that say another word isn't about the element itself ("has-sidebar").
 NOT_OWN = frozenset("has no with without".split())
 
 CONTENT_COST, BOILERPLATE_COST, OUTSIDE_COST = 6.0, -8.0, -3.0
+#: Words cost less than all edges of a block together (5), so that the cut decides.
+#: What speaks for content within an element counts only above some cost: an article
+#: element above that of other texts, a word above that of a boilerplate word.
+OTHER_TEXT_COST, WORD_COST, FORM_COST, LAYOUT_COST = -4.5, -4.2, -4.0, -2.0
 BESIDE, SAME_PARENT = 1.0, 1.5
 
 
@@ -76,11 +86,19 @@ def _cue(tag: str, attrs: list[tuple[str, str | None]], outer: float) -> float:
     words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())) if names else set()
     if words & NOT_OWN:
         words = set()
-    if tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS or ("hidden", None) in attrs:
-        return BOILERPLATE_COST / 2 if tag == "form" else BOILERPLATE_COST
-    if (tag in CONTENT_TAGS or words & CONTENT_WORDS) and outer > BOILERPLATE_COST:
+    if tag in BOILERPLATE_TAGS or ("hidden", None) in attrs:
+        return min(outer, FORM_COST if tag == "form" else BOILERPLATE_COST)
+    if outer > 0 or words & ARTICLE_WORDS:
+        words = words - {"header"}
+    if words & OTHER_TEXTS:
+        return min(outer, OTHER_TEXT_COST)
+    if words & BOILERPLATE_WORDS:
+        return min(outer, WORD_COST)
+    if tag in CONTENT_TAGS and outer > OTHER_TEXT_COST:
         return CONTENT_COST
-    return outer
+    if words & LAYOUT_WORDS:
+        return min(outer, LAYOUT_COST)
+    return CONTENT_COST if words & CONTENT_WORDS and outer > WORD_COST else outer
 
 
 class Blocks(HTMLParser):
@@ -155,12 +173,13 @@ class Blocks(HTMLParser):
 
 def costs(blocks: list[Block]) -> list[float]:
     """How far each block looks like content (above 0) or boilerplate."""
-    outside = OUTSIDE_COST if any(b.cue > 0 for b in blocks) else 0.0
+    outside = OUTSIDE_COST if any(b.cue > 0 and not b.heading for b in blocks) else 0.0
     out = []
     for b in blocks:
         words = b.text.count(" ") + 1
         prose = (min(words, 40) / 10 - 1.2) + (b.text[-1] in ".!?…。”\"") + b.heading - 4 * b.linked
-        out.append(b.cue + prose / 4 if b.cue else outside + prose)
+        weak = LAYOUT_COST <= b.cue <= 0
+        out.append(outside + b.cue + prose if weak else b.cue + prose / 4)
     return out
 
 

@@ -7,6 +7,8 @@ import itertools
 import random
 import re
 
+import pytest
+
 from sieve.llm import chat_perspectives, main_text, url_rules, warc
 from sieve.session import scratch_path
 
@@ -27,6 +29,29 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+RIVERS = ["How rivers bend", "Rivers bend because the water on the outside of a curve runs faster than elsewhere and wears "
+          "the bank, above all in spring, when the snow melts in the hills.",
+          "On the inside it runs slower and leaves sand and gravel, so the bend grows over the years until the river "
+          "breaks through and leaves a lake behind."]
+
+
+@pytest.mark.parametrize("before, after", [
+    ('<div class="content-sidebar-wrap"><main class="content"><article>', "</article></main>"),
+    ('<div class="layout sidebar-right"><div class="content">', "</div>"),
+    ('<div class="layout sidebar-right"><div>', "</div>"),
+    ('<div class="ads-on"><article>', "</article>"),
+])
+def test_words_of_outer_elements_do_not_hide_an_article(before, after):
+    # a made-up page; what stands around the article is boilerplate
+    page = f"""<nav><a href="/">Home</a></nav>{before}<div class="entry-header"><h1>{RIVERS[0]}</h1></div>
+<p>{RIVERS[1]}</p><p>{RIVERS[2]}</p><div class="share">Share this page.</div>{after}
+<div class="sidebar"><p>Popular posts of the week.</p><a href="/a">More of them</a></div>
+<div class="cookie"><div class="text">We use cookies to make this site better for you.</div></div>
+<div class="related"><article><a href="/b">How lakes fill</a><p>Lakes fill when more water comes than goes.</p></article>
+</div></div><div id="comments"><article><p>Great article, thank you for all of this.</p></article></div>"""
+    assert main_text.main_text(page).split("\n\n") == RIVERS
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(2)
     for _ in range(200):
