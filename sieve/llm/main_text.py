@@ -23,11 +23,15 @@ from sieve.llm.common import slices, table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of a page's prose.
-HIDDEN = frozenset("head title script style template noscript iframe object svg math select button textarea "
-                   "canvas audio video datalist".split())
+HIDDEN = frozenset("head title script style template noscript iframe object svg select button textarea "
+                   "canvas audio video datalist annotation annotation-xml".split())
+#: Formulas stand in the middle of sentences; their annotations repeat them.
+MATH = frozenset("math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mlabeledtr "
+                 "mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub "
+                 "msubsup msup mtable mtd mtext mtr munder munderover none".split())
 #: Elements that don't end a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
-                   "ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+                   "ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split()) | MATH
 #: Elements that end when another one of their kind begins beside them, and the
 #: elements within which that holds.
 SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"},

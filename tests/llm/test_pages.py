@@ -52,6 +52,13 @@ def test_words_of_outer_elements_do_not_hide_an_article(before, after):
     assert main_text.main_text(page).split("\n\n") == RIVERS
 
 
+def test_formulas_stay_in_their_sentence():
+    assert main_text.main_text(
+        "<article><p>The sum <math><semantics><mrow><mi>a</mi><mo>+</mo><mi>b</mi></mrow>"
+        '<annotation encoding="application/x-tex">a+b</annotation></semantics></math> is even.</p></article>'
+    ) == "The sum a+b is even."
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(2)
     for _ in range(200):
