@@ -124,12 +124,19 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
 def remixed(docs: DataFrame, **params) -> DataFrame:
     """``docs`` as the mix takes them, in whole documents: a row comes as often
     as its text fits into the words taken of it, rounded, so possibly never.
-    Rows without an id or without words are not part of a mix."""
-    taken = mix(docs, **params).where("size > 0 and doc_id is not null").groupBy("doc_id").agg(
+    Rows without an id are told apart by source and text. Rows without words are
+    not part of a mix."""
+    # Hashes skip nulls, so the second field leaves the order of rows with an id as it is.
+    key = F.struct(F.col("doc_id").alias("id"),
+                   F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text")).alias("hash"))
+    taken = mix(docs.select(key.alias("doc_id"), "source", "text"), **params).where("size > 0").groupBy("doc_id").agg(
         F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).where("_times > 0")
-    taken = pinned(taken.withColumnRenamed("doc_id", "_id"), "repeats")
+    taken = pinned(taken.select(F.col("doc_id.id").alias("_id"), F.col("doc_id.hash").alias("_hash"), "_times"),
+                   "repeats")
     # One row per document is never a small table, so both sides are shuffled.
-    return (docs.join(taken.hint("merge"), docs["doc_id"] == taken["_id"])
+    return (docs.withColumn("_key", key)
+            .join(taken.hint("merge"), F.col("_key.id").eqNullSafe(F.col("_id"))
+                  & F.col("_key.hash").eqNullSafe(F.col("_hash")))
             .withColumn("_again", F.explode(F.sequence(F.lit(1), F.col("_times"))))
             .select(*docs.columns))
 

@@ -87,6 +87,12 @@ def test_source_mix(docs):
     assert all(abs(taken[s] - t) <= 2 * mixing.BLOCK_WORDS for s, t in targets.items())
 
 
+def test_documents_without_an_id_are_mixed_too(spark):
+    rows = [(i if i % 2 else None, f"text {i} " + "word " * 30, "s") for i in range(20)]  # made-up texts
+    docs = spark.createDataFrame([*rows, (None, None, "s")], "doc_id long, text string, source string")
+    assert sorted(map(tuple, mixing.remixed(docs).collect()), key=str) == sorted(rows, key=str)
+
+
 def test_apportionment_gives_seats_to_the_highest_quotients(spark):
     votes = [53, 24, 23, 7, 1, 0]
     for seats in (0, 1, 5, 40, 107):
