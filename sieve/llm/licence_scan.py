@@ -57,6 +57,28 @@ NOTICES = (
            ("mozilla public license",)),
     Notice("unlicense", "This is free and unencumbered software released into the public domain",
            ("free and unencumbered software",)),
+    Notice("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+           ("licensed under a creative commons",)),
+    Notice("cc", "This work is licensed under the Creative Commons Attribution 4.0 International License",
+           ("licensed under the creative commons",)),
+    Notice("epl", "This program and the accompanying materials are made available under the terms of the Eclipse "
+           "Public License", ("eclipse public license",)),
+    Notice("boost", "Distributed under the Boost Software License, Version 1.0", ("boost software license",)),
+    Notice("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of "
+           "the software and accompanying documentation covered by this license",
+           ("any person or organization obtaining a copy of the software",)),
+    Notice("zlib", "In no event will the authors be held liable for any damages arising from the use of this software",
+           ("in no event will the authors be held liable for any damages",)),
+    Notice("cddl", "The contents of this file are subject to the terms of the Common Development and Distribution "
+           "License", ("common development and distribution license",)),
+    # Later parts of short licences, which may stand without their beginning.
+    Notice("mit", "The above copyright notice and this permission notice shall be included in all copies or "
+           "substantial portions of the Software", ("this permission notice shall be included in all copies",)),
+    Notice("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+           "and the following disclaimer in the documentation and/or other materials provided with the distribution",
+           ("redistributions in binary form must reproduce the above copyright notice",)),
+    Notice("zlib", "Altered source versions must be plainly marked as such, and must not be misrepresented as being "
+           "the original software", ("altered source versions must be plainly marked as such",)),
 )
 
 #: Bytes of a word map to themselves, capitals to small letters, others to a space.

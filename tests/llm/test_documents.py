@@ -178,6 +178,20 @@ def test_licences(spark, docs):
         assert i + 3 in {m.notice for m in index.find(licence_scan.words_of(text))}
 
 
+@pytest.mark.parametrize("label, text", [
+    ("cc", "Except where noted, this work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License."),
+    ("epl", "made available under the terms of the Eclipse Public License v2.0 which is available at"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0. (See accompanying file)"),
+    ("zlib", "In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("cddl", "subject to the terms of the Common Development and Distribution License (the License)"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies of the Software."),
+    ("bsd", "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and"),
+])
+def test_more_licences_and_later_parts(label, text):
+    index = licence_scan.RareWordIndex((*licence_scan.NAMES, *licence_scan.NOTICES))
+    assert {index.notices[m.notice].label for m in index.find(licence_scan.words_of(text))} == {label}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id = -1")
     for result in (exact_dedup.duplicate_groups(none), jaccard_join.near_duplicates(none), mixing.mix(none),
