@@ -8,8 +8,8 @@ A line is ``<number>,...,<number>,<class token>``. The rules, in order:
   U+0020 it must be a finite decimal number (optional sign, digits with an
   optional point or a point then digits, optional exponent).
 
-All expressions are native Spark SQL (regular expressions, ``split``,
-higher-order array functions), so parsing stays inside the JVM.
+All expressions are native Spark SQL with generated code, so a line is split and
+checked once, inside the JVM.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ WS_CLASS = r"[\x00-\x20]"
 # A finite-looking decimal number: sign, digits, point, exponent.
 DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 # Non-finite spellings the parser recognises as numbers (and then rejects).
-NON_FINITE = r"[+-]?((?i)nan|inf|infinity)"
+NON_FINITE = r"[+-]?(?i:nan|inf|infinity)"
 
 DEFAULT_ZERO_CLASS = "anomaly"
 DEFAULT_WIDTH = 41
@@ -59,65 +59,56 @@ def n_feature_tokens(toks: Column) -> Column:
     return F.size(toks) - F.lit(1)
 
 
-def feature_tokens(toks: Column) -> Column:
-    return F.slice(toks, 1, F.size(toks) - F.lit(1))
-
-
 def encode_label(token: Column, zero_class: str = DEFAULT_ZERO_CLASS) -> Column:
     """0.0 when the token equals ``zero_class`` exactly, else 1.0."""
     return F.when(token == F.lit(zero_class), F.lit(0.0)).otherwise(F.lit(1.0))
 
 
-def valid_line_pattern(width: int) -> str:
-    """One regular expression that accepts exactly the valid lines of a width.
+def once(value: Column) -> Column:
+    """``value`` as a generated column, which a later filter or projection reads
+    instead of working it out again.
 
-    The line must already have its trailing commas removed. Checking the
-    whole line with one ``rlike`` is far cheaper than per-token checks, which
-    are only evaluated for the rare rejected line.
+    The optimizer copies a projected expression into every filter above it; it
+    doesn't do so with generated columns.
     """
-    field = rf"{WS_CLASS}*{DECIMAL}{WS_CLASS}*"
-    return rf"^({field},){{{width}}}[^,]*\z"
+    return F.explode(F.array(value))
 
 
-def parse_numbers(toks: Column, width: int) -> Column:
-    """The first ``width`` tokens as doubles (tokens must already be valid).
+def numbers(stripped: Column, toks: Column, width: int) -> Column:
+    """The ``width`` feature tokens as doubles; null for a line of another width
+    or with other characters than those of decimal numbers.
 
-    The cast itself trims characters at or below U+0020. The token array is
-    referenced once, so when the optimizer inlines it (for instance into a
-    filter pushed below this projection) the split is not repeated per token.
+    Among texts of these characters, a cast takes exactly the decimal numbers,
+    with characters at or below U+0020 around them; others become null elements.
+    ``stripped`` is the line without trailing commas.
     """
-    return F.transform(F.slice(toks, 1, width), lambda t: t.cast("double"))
-
-
-def all_finite(nums: Column) -> Column:
-    """No infinite value (decimal syntax cannot give NaN; NaN sorts highest)."""
-    inf = F.lit(float("inf"))
-    return (F.array_max(nums) < inf) & (F.array_min(nums) > -inf)
-
+    plain = stripped.rlike(r"^[0-9+\-.eE,\x00-\x20]*,[^,]*\z")
+    return F.when((F.size(toks) == width + 1) & plain, F.slice(toks, 1, width).try_cast("array<double>"))
 
-def _token_is_number(t: Column) -> Column:
-    tt = trim_ws(t)
-    return tt.rlike(rf"^{DECIMAL}\z") | tt.rlike(rf"^{NON_FINITE}\z")
 
+def if_finite(nums: Column) -> Column:
+    """``nums`` if no element is null or infinite, else null.
 
-def numbers_if_well_formed(stripped: Column, toks: Column, width: int) -> Column:
-    """Parsed numbers when the line has ``width`` decimal feature tokens, else null."""
-    return F.when(stripped.rlike(valid_line_pattern(width)), parse_numbers(toks, width))
+    Whether an array with a null element contains a value that none of its
+    elements has is null, not false.
+    """
+    inf = F.lit(float("inf"))
+    return F.when(~F.array_contains(nums, inf) & ~F.array_contains(nums, -inf), nums)
 
 
-def reject_reason(value: Column, toks: Column, nums: Column, width: int) -> Column:
-    """The first rule a line breaks, or null for a valid line.
+def reject_reason(value: Column, stripped: Column, toks: Column, features: Column, width: int) -> Column:
+    """The first rule a line breaks, or null for a valid line, which has ``features``.
 
     ``blank`` (nothing but characters <= U+0020), ``width`` (wrong number of
     feature tokens), ``not_numeric`` (a token is not a number), ``not_finite``
-    (all tokens are numbers but one is NaN or infinite). ``nums`` comes from
-    ``numbers_if_well_formed``; the per-token check only runs for lines that
-    fail the whole-line pattern.
+    (all tokens are numbers but one is NaN or infinite). Only rejected lines
+    meet the pattern that tells the last two apart.
     """
+    field = rf"{WS_CLASS}*({DECIMAL}|{NON_FINITE}){WS_CLASS}*"
     return (
-        F.when(is_blank(value), F.lit("blank"))
+        F.when(features.isNotNull(), F.lit(None).cast("string"))
+        .when(value.isNull() | is_blank(value), F.lit("blank"))
         .when(n_feature_tokens(toks) != F.lit(width), F.lit("width"))
-        .when(nums.isNotNull() & all_finite(nums), F.lit(None).cast("string"))
-        .when(~F.forall(feature_tokens(toks), _token_is_number), F.lit("not_numeric"))
-        .otherwise(F.lit("not_finite"))
+        .when(stripped.rlike(rf"^({field},){{{width}}}[^,]*\z"), F.lit("not_finite"))
+        .otherwise(F.lit("not_numeric"))
     )

@@ -22,20 +22,19 @@ def annotate_lines(df: DataFrame, width: int = L.DEFAULT_WIDTH,
                    zero_class: str = L.DEFAULT_ZERO_CLASS) -> DataFrame:
     """Add ``_toks, class_token, label, reason, features`` to every line.
 
-    ``reason`` is null for a valid line; ``features`` is set only then.
+    ``reason`` is null for a valid line; ``features`` is set only then. A null
+    line is blank.
     """
     if width < 1:
         raise ValueError(f"width must be positive, got {width}")
-    toks, nums = F.col("_toks"), F.col("_nums")
-    stripped = L.strip_trailing_commas(F.col("value"))
+    toks, stripped = F.col("_toks"), L.strip_trailing_commas(F.col("value"))
     return (
-        df.withColumn("_toks", F.split(stripped, ",", -1))
-        .withColumn("_nums", L.numbers_if_well_formed(stripped, toks, width))
-        .withColumn("reason", L.reject_reason(F.col("value"), toks, nums, width))
+        df.select("*", L.once(F.split(stripped, ",", -1)).alias("_toks"))
+        .select("*", L.once(L.numbers(stripped, toks, width)).alias("features"))
+        .select(*df.columns, "_toks", L.once(L.if_finite(F.col("features"))).alias("features"))
+        .withColumn("reason", L.reject_reason(F.col("value"), stripped, toks, F.col("features"), width))
         .withColumn("class_token", F.when(~L.is_blank(F.col("value")), L.class_token(toks)))
         .withColumn("label", L.encode_label(F.col("class_token"), zero_class))
-        .withColumn("features", F.when(F.col("reason").isNull(), nums))
-        .drop("_nums")
     )
 
 
