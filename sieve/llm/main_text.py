@@ -14,7 +14,7 @@ import re
 from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +63,18 @@ CONTENT_COST, BOILERPLATE_COST, OUTSIDE_COST = 6.0, -8.0, -3.0
 #: element above that of other texts, a word above that of a boilerplate word.
 OTHER_TEXT_COST, WORD_COST, FORM_COST, LAYOUT_COST = -4.5, -4.2, -4.0, -2.0
 BESIDE, SAME_PARENT = 1.0, 1.5
+#: Makes up for what a single word costs on a page without longer texts.
+FEW_WORDS = 1.2
+
+
+TAG = re.compile(r"</?[a-zA-Z][^\s/>]*")
+ATTRIBUTE = re.compile(r"""[\s/]*([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+TAG_END = re.compile(r"[\s/]*>")
+#: What is left of tags in a tail of a page in which no tag ends.
+BROKEN = re.compile(r"""</?[a-zA-Z][^\s<]*(?:\s+[^\s<=]+\s*=\s*(?:"[^"<]*"?|'[^'<]*'?|[^\s<]*))*""")
+#: Elements that hold plain text up to their end tag, tags of others included.
+PLAIN = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
+         for tag in ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp")}
 
 
 @dataclass(slots=True)
@@ -105,11 +117,10 @@ def _cue(tag: str, attrs: list[tuple[str, str | None]], outer: float) -> float:
     return CONTENT_COST if words & CONTENT_WORDS and outer > WORD_COST else outer
 
 
-class Blocks(HTMLParser):
+class Blocks:
     """Cuts a page into blocks; copes with unclosed and stray tags."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open = [Element("", 0.0, 0, False)]
         self.count: Counter[str] = Counter()
@@ -127,7 +138,6 @@ class Blocks(HTMLParser):
     def close(self, tag: str | None = None) -> None:
         """Close the innermost ``tag`` and all in it; without one, the page."""
         if tag is None:
-            super().close()
             self.end_block()
             return
         while self.count[tag]:
@@ -137,7 +147,7 @@ class Blocks(HTMLParser):
             if last.tag == tag:
                 break
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
             if self.count["p"]:
@@ -163,18 +173,77 @@ class Blocks(HTMLParser):
         self.count[tag] += 1
         self.hidden += tag in HIDDEN
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
         self.close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)
             if self.count["a"]:
                 self.linked += len(data)
 
 
+def read(html: str, page: Blocks) -> None:
+    """Tell ``page`` about the tags and texts of a source, in linear time.
+
+    Comments, declarations and marked sections of any kind are left out. One that
+    never ends stops at the next ``>``, or with the page. Where no tag ends any more, what looks
+    like one is left out and the words stay.
+    """
+    at, size, endless = 0, len(html), set()
+
+    def after(end: str, start: int) -> int:
+        """The place after the next ``end``; 0 if there is none. What is missing
+        once is missing from there on and isn't looked for again."""
+        found = -1 if end in endless else html.find(end, start)
+        if found < 0:
+            endless.add(end)
+        return found + len(end) if found >= 0 else 0
+
+    while at < size:
+        tag = html.find("<", at)
+        if tag < 0:
+            tag = size
+        if tag > at:
+            page.data(unescape(html[at:tag]))
+        if tag == size:
+            return
+        name = TAG.match(html, tag)
+        if name is None:
+            if html.startswith("<!--", tag):  # its end may overlap with its start
+                at = after("-->", tag + 2) or after(">", tag)
+            elif html.startswith(("<!", "<?", "</"), tag):
+                at = after(">", tag)
+            else:
+                page.data("<")
+                at = tag + 1
+            if not at:
+                return
+            continue
+        place, attrs, word = name.end(), [], name[0].lower().lstrip("</")
+        while (end := TAG_END.match(html, place)) is None:
+            found = ATTRIBUTE.match(html, place)
+            if found is None or ">" in endless:
+                page.data(unescape(BROKEN.sub(" ", html[tag:])))
+                return
+            attrs.append((found[1].lower(), next((unescape(v) for v in found.groups()[1:] if v is not None), None)))
+            place = found.end()
+        at = end.end()
+        if html.startswith("</", tag):
+            page.end(word)
+            continue
+        page.start(word, attrs)
+        if word in PLAIN and word not in endless:
+            if (close := PLAIN[word].search(html, at)) is not None:
+                at = close.start()
+            elif word in ("script", "style"):
+                return
+            else:
+                endless.add(word)
+
+
 def costs(blocks: list[Block]) -> list[float]:
     """How far each block looks like content (above 0) or boilerplate."""
     outside = OUTSIDE_COST if any(b.cue > 0 and not b.heading for b in blocks) else 0.0
@@ -260,9 +329,13 @@ def _push(start: int, excess: list[float], left: list[dict[int, float]], level:
 def main_text(html: str | None) -> str:
     """The content blocks of a page in order, joined by empty lines."""
     page = Blocks()
-    page.feed(html or "")
+    read(html or "", page)
     page.close()
-    keep = minimum_cut(costs(page.blocks), neighbours(page.blocks))
+    cost = costs(page.blocks)
+    keep = minimum_cut(cost, neighbours(page.blocks))
+    if not any(keep):  # a page of a few words: what nothing speaks against
+        cost = [c + FEW_WORDS if b.cue >= 0 else c for b, c in zip(page.blocks, cost, strict=True)]
+        keep = minimum_cut(cost, neighbours(page.blocks))
     return "\n\n".join(b.text for b, k in zip(page.blocks, keep, strict=True) if k)
 
 

@@ -48,11 +48,25 @@ def _encoding(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 def token_ids(text: str, path: str) -> np.ndarray:
-    """The ids of a text, a special token's name included, and an end id."""
+    """The ids of a text, a special token's name included, and an end id.
+
+    The rank file's library gives up on about a million white-space characters in
+    a row; such a text is read with the vocabulary's ``.json`` file beside it.
+    """
     encoding = _encoding(path)
     special = "all" if any(name in text for name in SPECIAL) else set()
-    ids = encoding.encode_to_numpy(text, allowed_special=special, disallowed_special=())
+    try:
+        ids = encoding.encode_to_numpy(text, allowed_special=special, disallowed_special=())
+    except ValueError:
+        ids = _tokenizer(f"{os.path.splitext(path)[0]}.json").encode(text, add_special_tokens=False).ids
     return np.append(ids, END_ID).astype("<u4")
 
 

@@ -46,12 +46,12 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     Of equal payloads of at least ``min_revisit_bytes`` bytes, the one with the
     largest id is written; the others are revisit records that refer to it. A
     null payload is empty, a null address is left out, control characters in an
-    address become spaces. Rows with equal ids are parts of one capture; a row
-    without an id is named by its content. Other columns are ignored.
+    address become spaces. Rows with equal ids are parts of one capture; each row
+    without an id is a capture of its own. Other columns are ignored.
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     source = pages.select(
-        F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("x"), F.xxhash64(url_col, payload_col)))
+        F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("row"), F.monotonically_increasing_id()))
         .alias("capture"), F.col(id_col).alias("id"), F.regexp_replace(url_col, r"\p{Cntrl}", " ").alias("url"),
         payload.alias("payload"), F.sha1(payload.cast("binary")).alias("sha1"),
         F.octet_length(payload).alias("bytes"))
@@ -197,11 +197,11 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_archives(table(spark, sf_dir, "pages"), path)
     records = pinned(read_archives(spark, path).drop("payload"), "records")
 
-    def page(name: str) -> Column:
-        return F.regexp_extract(name, f"^{ID}(-?[0-9]+):main$", 1)
+    def page(name: str) -> Column:  # null for a page without an id
+        return F.nullif(F.regexp_extract(name, f"^{ID}(-?[0-9]+):main$", 1), F.lit("")).cast("long")
 
     return assemble_captures(records).select(
-        page("response.record_id").cast("long").alias("page_id"), "response.payload_bytes",
+        page("response.record_id").alias("page_id"), "response.payload_bytes",
         F.col("response.payload_sha1").alias("payload_digest"), F.col("response.type").alias("record_type"),
-        F.nullif(page("response.refers_to"), F.lit("")).cast("long").alias("refers_to"),
+        page("response.refers_to").alias("refers_to"),
         F.col("request.record_id").alias("request_id"), F.size("metadata").alias("n_metadata"))

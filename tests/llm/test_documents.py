@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -12,9 +13,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from frame_checks import assert_same, duck
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sieve.llm import exact_dedup, jaccard_join, licence_scan, mixing, packing, token_quality
+from sieve.llm import (
+    exact_dedup, harmonic_packing, jaccard_join, licence_scan, merkle_manifest, mixing, packing, token_quality)
 
 SCHEMA = "doc_id long, text string, source string, n_words string, node string, row string"
 WORDS = [f"w{i}" for i in range(60)]
@@ -128,6 +131,92 @@ def test_packing_round_trip(docs):
         assert at <= 1024
 
 
+def test_packing_takes_long_white_space(spark):
+    rows = [(1, " " * 2_000_000 + "x"), (2, "a")]  # made-up texts; one library gives up on the first
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(r["length"] for r in pieces if r["doc_id"] == 1) == 2_000_001  # two million tokens and the end id
+
+
+def test_harmonic_packing(docs):
+    from tokenizers import Tokenizer
+
+    vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    odd = "ΑΣ İs \u0301x\u00a0y\u0085z <|endoftext|>'S DON'T\x1c12\x00."  # made-up text of unusual characters
+    table = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).select(
+        "doc_id", F.when(F.col("doc_id") == 7, odd).otherwise(F.col("text")).alias("text"))
+    pieces, sequences = defaultdict(list), defaultdict(list)
+    for r in harmonic_packing.pack(table, capacity=256).collect():
+        pieces[r["doc_id"]].append(r)
+        sequences[r["sequence_id"]].append((r["offset"], r["length"]))
+    for r in table.collect():
+        ids, at = np.array([*vocabulary.encode(r["text"] or "", add_special_tokens=False).ids, 1], "<u4"), 0
+        for p in sorted(pieces[r["doc_id"]], key=lambda p: p["start"]):
+            assert (p["start"], p["doc_tokens"]) == (at, len(ids))
+            at += p["length"]
+            assert p["ids_crc32"] == zlib.crc32(ids[p["start"]:at].tobytes())
+        assert at == len(ids)
+    sizes = Counter()
+    for places in sequences.values():
+        at = 0
+        for offset, length in sorted(places):
+            assert offset == at
+            at += length
+        sizes[at] += 1
+    assert set(sizes) <= {1 << b for b in range(9)} and sizes[256] > sum(sizes.values()) / 2
+    with pytest.raises(ValueError):
+        harmonic_packing.pack(table, capacity=1000)
+
+
+def hashed(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def levels(nodes: list[str]) -> list[list[str]]:
+    out = [nodes]
+    while len(out[-1]) > 1:
+        out.append([hashed("".join(out[-1][i:i + 16])) for i in range(0, len(out[-1]), 16)])
+    return out
+
+
+def test_merkle_manifest(spark):
+    # made-up rows: sources of 1, 16, 17 and 4,400 documents, one of them null, one empty
+    sizes = {"one": 1, None: 16, "": 17, "many": 4400}
+    rows = [(None if i == 5 else i, s, None, i, None if i % 7 == 0 else f"Täxt {i}") for s, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars long, text string").repartition(7)
+    leaves = docs.select("*", merkle_manifest.leaf(*map(F.col, merkle_manifest.FIELDS)).alias("leaf"))
+    found = merkle_manifest.manifest(leaves)
+    assert found.columns == [*leaves.columns, "subroot", "root", "proof"]
+    got = {(r["source"], r["doc_id"]): r for r in found.select("*", merkle_manifest.fold(
+        F.col("leaf"), F.col("proof")).alias("folded"), merkle_manifest.proof_digest(F.col("proof")).alias("digest")).collect()}
+
+    trees, order = {}, [None, "", "many", "one"]
+    for s in order:
+        own = sorted((r for r in rows if r[1] == s), key=lambda r: (r[0] is not None, r[0] or 0))
+        trees[s] = own, levels([hashed("".join(
+            "-" if v is None else f"{len(str(v).encode())}:{v}" for v in r)) for r in own])
+    top = levels([trees[s][1][-1][0] for s in order])
+    for at, s in enumerate(order):
+        own, tree = trees[s]
+        for i, row in enumerate(own):
+            beside, k = [], i
+            for nodes, k0 in ((tree, i), (top, at)):
+                k = k0
+                for level in nodes[:-1]:
+                    beside += [n for j, n in enumerate(level) if j // 16 == k // 16 and j != k]
+                    k //= 16
+            r = got[s, row[0]]
+            assert (r["leaf"], r["subroot"], r["root"], r["folded"], r["digest"]) == (
+                tree[0][i], tree[-1][0], top[-1][0], top[-1][0], hashed("".join(beside)))
+
+
+def test_manifest_of_repeated_and_no_rows(spark, docs):
+    leaves = docs.select("*", merkle_manifest.leaf(F.col("doc_id"), F.col("text")).alias("leaf"))
+    rows = merkle_manifest.manifest(leaves).select(
+        "root", merkle_manifest.fold(F.col("leaf"), F.col("proof")).alias("folded")).collect()
+    assert len(rows) == leaves.count() and {r["folded"] for r in rows} == {rows[0]["root"]}
+    assert merkle_manifest.manifest(leaves.where("doc_id = -1")).count() == 0
+
+
 def test_quality_measures(docs):
     for r in token_quality.quality(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")
@@ -195,7 +284,7 @@ def test_more_licences_and_later_parts(label, text):
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id = -1")
     for result in (exact_dedup.duplicate_groups(none), jaccard_join.near_duplicates(none), mixing.mix(none),
-                   packing.pack(none), token_quality.quality(none), licence_scan.find_licences(none)):
+                   packing.pack(none), harmonic_packing.pack(none), token_quality.quality(none), licence_scan.find_licences(none)):
         assert result.count() == 0
 
 

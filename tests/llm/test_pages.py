@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import itertools
 import random
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from sieve.llm import chat_perspectives, main_text, url_rules, warc
+from sieve.llm import chat_perspectives, chat_repair, main_text, url_rules, warc
 from sieve.session import scratch_path
 
 PAGE = """<html><head><title>T</title></head><body><header><h1>Site</h1></header>
@@ -59,6 +62,26 @@ def test_formulas_stay_in_their_sentence():
     ) == "The sum a+b is even."
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<p>Hello world.</p>", "Hello world."), ("<![endif--]><p>One.</p>", "One."), ("<![foo <p>One.</p>", "One."),
+    ("<!-- a -- > b --><p>One.</p><!--><p>Two.</p>", "One.\n\nTwo."), ("<p>One.<!-- never > closed", "One. closed"),
+    ("<p>1 < 2 &amp; 3 > 2.</p>", "1 < 2 & 3 > 2."), ("<p>One.</p><a href=\"http://a.b", "One."),
+    ("<p>One.</p><textarea></p><nav></textarea><p>Two.</p>", "One.\n\nTwo."), ("<script>if (a<b) '<p>no</p>'", ""),
+    ("<p title='a > b' class=x>One.</p></p x='>'>", "One."), ("<nav><a href=/>Home</a></nav>", ""),
+])
+def test_odd_markup_loses_no_text(html, text):
+    # made-up sources; a comment that never ends stops at the next angle bracket
+    assert main_text.main_text(html) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "</a ", "<!--", "<title>", "<a href=\"", "<a b='>' ", "<", "&", "<p>", " ", "<![", "<p"])
+def test_malformed_pages_take_linear_time(part):
+    started = time.process_time()
+    text = main_text.main_text(part * 10_000 + "><p>The end of it.</p>")
+    assert time.process_time() - started < 1
+    assert text.endswith("The end of it.") or part in ("<a ", "<a href=\"", "<title>", "<a b='>' ")
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(2)
     for _ in range(200):
@@ -74,6 +97,107 @@ def test_minimum_cut_is_minimal():
         assert abs(total(main_text.minimum_cut(cost, [dict(e) for e in edges])) - best) < 1e-6
 
 
+def test_archived_pages(spark, sf0001):
+    pages = {r["page_id"]: (r["html"] or "").encode() for r in spark.read.parquet(f"{sf0001}/pages.parquet").collect()}
+    response = {}
+    for i, html in pages.items():
+        response[html] = max(i, response.get(html, i))
+    got = {r["page_id"]: tuple(r)[1:5] for r in warc.archived_pages(spark, sf0001).collect()}
+    assert got == {i: (len(html), hashlib.sha1(html).hexdigest(), *(
+        ("revisit", response[html]) if len(html) >= 1000 and response[html] != i else ("response", None)))
+        for i, html in pages.items()}
+
+
+def test_archives_keep_pages_without_an_id(spark):
+    # made-up pages, two of them alike in all columns
+    same = "y" * 1500
+    rows = [(None, "http://a.b/", same), (None, "http://a.b/", same), (3, "http://a.b/", same), (None, None, None)]
+    root = scratch_path(spark, "pages")
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{root}/pages.parquet")
+    got = [tuple(r)[:5] for r in warc.archived_pages(spark, root).collect()]
+    digest = hashlib.sha1(same.encode()).hexdigest()
+    assert sorted(got, key=str) == sorted([
+        (3, 1500, digest, "response", None), (None, 1500, digest, "revisit", 3), (None, 1500, digest, "revisit", 3),
+        (None, 0, hashlib.sha1(b"").hexdigest(), "response", None)], key=str)
+
+
+def test_empty_tables(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    path = scratch_path(spark, "archives")
+    warc.write_archives(pages, path)
+    for result in (main_text.extract_main_text(pages), warc.assemble_captures(warc.read_archives(spark, path)),
+                   url_rules.judge_urls(pages), chat_perspectives.perspectives(turns), chat_repair.report_all(turns, turns)):
+        assert result.count() == 0
+
+
+def cheapest(turns):
+    """The cheapest edits, then the first by their letters, by trying all in order."""
+    faults, seen = [], set()
+    for _, role, text in turns:
+        left = text.strip(" \t\n\v\f\r")
+        faults.append("blank" if not left else "duplicate" if (role, text) in seen else
+                      "truncated" if left[-1] not in ".!?" else None)
+        seen.add((role, text))
+    heap, done = [(0, "", 0, "", [])], set()
+    while True:
+        cost, audit, i, roles, lines = heapq.heappop(heap)
+        if i == len(turns) and re.fullmatch("(s?(ua)+)?", roles):
+            return cost, audit, hashlib.sha256("\n".join(lines).encode()).hexdigest()
+        if (i, roles[-1:]) in done:
+            continue
+        done.add((i, roles[-1:]))
+        for new in {"": "su", "s": "u", "u": "a", "a": "u"}[roles[-1:]]:
+            name = {"u": "user", "a": "assistant"}.get(new)
+            if name:
+                heapq.heappush(heap, (cost + 5, audit + "I", i, roles + new, [*lines, f"{name}:"]))
+            if i < len(turns) and faults[i] in (None, "truncated"):
+                _, role, text = turns[i]
+                more = cost + 5 * (faults[i] == "truncated")
+                if role[:1] == new:
+                    heapq.heappush(heap, (more, audit + "K", i + 1, roles + new, [*lines, f"{role}:{text}"]))
+                if name:
+                    heapq.heappush(heap, (more + 1, audit + "R", i + 1, roles + new, [*lines, f"{name}:{text}"]))
+        if i < len(turns):
+            heapq.heappush(heap, (cost + 2, audit + "D", i + 1, roles, lines))
+
+
+def test_chat_repair_finds_the_cheapest_edits(spark):
+    rng, turns = random.Random(7), []  # made-up dialogues with all kinds of faults
+    for conv in range(150):
+        for turn in range(rng.randint(1, 9)):
+            turns.append((conv, turn, rng.choice(["user", "assistant", "user", "assistant", "system", "tool", ""]),
+                          rng.choice(["Yes.", "No!", f"Line {turn}.", f"Line {turn}? \n", "cut off", " \t", ""])))
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    rows = {r["conv_id"]: r for r in chat_repair.report_all(table, table).collect()}
+    assert len(rows) == 150
+    for conv, r in rows.items():
+        own = [t[1:] for t in turns if t[0] == conv]
+        assert (r["cost"], r["audit"], r["repaired_sha256"]) == cheapest(own), own
+    sound = chat_repair.repair(table).where("edit != 'D'").orderBy("conv_id", "place").groupBy("conv_id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "role"))), lambda t: t["role"][0:1]), ""))
+    assert all(re.fullmatch("(s?(ua)+)?", r[1]) for r in sound.collect())
+
+
+def test_chat_repair_of_odd_rows(spark):
+    # made-up turns: without a number or an id, repeated, with gaps, and a conversation of no turns
+    turns = [(1, None, "system", "Rules."), (1, 2, "user", "Hi."), (1, 2, "user", "Hi."), (1, 6, "assistant", None),
+             (None, 1, "user", "Hm."), (None, 2, "assistant", "Yes.")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    ids = spark.createDataFrame([(1,), (None,), (5,), (5,)], "conv_id long")
+    got = {r["conv_id"]: tuple(r)[1:8] for r in chat_repair.report_all(table, ids).collect()}
+    assert got == {1: (3, 1, 1, 0, 1, 6, "RRDD"), None: (0, 0, 0, 0, 0, 0, "KK"), 5: (0, 0, 0, 0, 0, 0, "")}
+
+
+def test_a_long_conversation_is_repaired_in_pieces(spark):
+    n = 30_000  # a made-up dialogue over many Arrow batches in which every hundredth turn is lost
+    table = spark.range(n).where("id % 100 != 50").selectExpr(
+        "1L as conv_id", "id as turn", "if(id % 2 = 0, 'user', 'assistant') as role", "concat('Line ', id, '.') as text")
+    row = chat_repair.report_all(table, table).first()
+    assert (row["gaps"], row["illegal"], row["blank"]) == (n // 100, n // 100, 0)
+    assert len(row["audit"]) >= n - n // 100 and row["cost"] <= 2 * n // 100
+
+
 def test_archives_round_trip(spark):
     nasty = ["a\r\n\r\nWARC/1.1\r\nb\r\n", "\r\n\r\n", "", None, "\r", "é\r\n\r\n\r\n", "x" * 2000, "x" * 2000]
     pages = spark.createDataFrame([(i, f"http://a.b/{i}\r\nX: y", h) for i, h in enumerate(nasty)],
