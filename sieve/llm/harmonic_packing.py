@@ -14,12 +14,15 @@ but for the last ones, which hold a power of two as well and need no padding.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,34 +33,68 @@ END_ID = 1
 #: A task numbers its sequences within a range of so many bits.
 TASK_BITS = 40
 #: Longer words aren't remembered, and so many are at most.
-WORD_BYTES, WORDS = 40, 500_000
+WORD_BYTES, WORDS = 40, 1_000_000
 
 Piece = tuple[object, int, int, int, int]  # document, start, length, checksum, tokens of the document
 
 
-class WordIds(dict):
-    """The ids of words as little-endian 32-bit numbers, by the words' bytes.
+#: How the vocabulary parts words, once they are in small letters.
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Western letters and signs, which are normalised by making them small.
+WESTERN = re.compile(r"[!-~\u00a1-\u024f]*")
+#: Byte-level vocabularies write visible bytes as themselves, others from U+0100 on.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+HIDDEN = [b for b in range(256) if b not in VISIBLE]
+WRITTEN = {b: 256 + HIDDEN.index(b) if b in HIDDEN else b for b in range(256)}
 
-    White space parts tokens in this vocabulary and has none itself, so a text's
-    ids are those of its words, most of which come again and again.
-    """
 
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+class Remembered(dict):
+    """Ids by word, as little-endian 32-bit numbers, worked out when first needed."""
 
+    def __init__(self, ids: Callable[[bytes | str], Iterable[int]]) -> None:
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.ids = ids
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+    def __missing__(self, word: bytes | str) -> bytes:
+        ids = array("I", self.ids(word)).tobytes()
         if len(word) <= WORD_BYTES:
             if len(self) >= WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
+
+class WordIds:
+    """The ids of texts, word by word.
+
+    White space parts tokens in this vocabulary and has none itself, so a text's
+    ids are those of its words, most of which come again and again. Words of
+    western letters go to the vocabulary's model without its slow preparation.
+    """
+
+    def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.parts = Remembered(lambda part: [
+            t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(WRITTEN))])
+        self.words = Remembered(self._word)
+
+    def _word(self, word: bytes) -> Iterable[int]:
+        text = word.decode()
+        if "<|" in text or not WESTERN.fullmatch(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", b"".join(map(self.parts.__getitem__, WORD.findall(text.lower()))))
+
     def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split()))
+        return b"".join(map(self.words.__getitem__, text.encode().split()))
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The same for all tasks of a Python worker, which thus share what is known."""
+    return WordIds(path)
 
 
 def cut(length: int, capacity: int = CAPACITY) -> list[int]:
@@ -123,10 +160,10 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = Non
     schema = (f"`{id_col}` {source.schema[0].dataType.simpleString()}, start long, length long, ids_crc32 long,"
               " doc_tokens long, sequence_id long, offset long")
     names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    end = np.array([end_id], "<u4").tobytes()
+    end = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(path)
+        words = word_ids(path)
         sequences = Sequences(TaskContext.get().partitionId() << TASK_BITS, capacity)
         kind = None
 
