@@ -128,6 +128,14 @@ class Holdout:
         with ThreadPoolExecutor(max_workers=self.threads) as pool:
             list(pool.map(lambda job: job[0](*job[1:]), jobs))
 
+    def results_of_both(self, seeds: Sequence[int] = SEEDS, tree: TreeParams = TreeParams(),
+                        logreg: LogRegParams = LogRegParams()) -> DataFrame:
+        """Per model and seed: ``n_test``, ``n_correct`` and ``accuracy``."""
+        self.fit_both(seeds, tree, logreg)
+        return self.tree_results(seeds, tree).select(
+            "seed", F.lit("tree").alias("model"), F.col("n").alias("n_test"), "n_correct", "accuracy").union(
+            self.logreg_results(seeds, logreg).select("seed", F.lit("logreg"), "n_test", "n_correct", "accuracy"))
+
     def judged_unseen(self, rows: DataFrame, seeds: Sequence[int] = SEEDS, tree: TreeParams = TreeParams(),
                       logreg: LogRegParams | None = None) -> DataFrame:
         """Add ``unseen`` to ``rows`` (key, label, features): for each seed whose
@@ -270,6 +278,14 @@ class Holdout:
         self.data.unpersist()
 
 
+class OneOutHoldout(Holdout):
+    """Holdout by source: ``key`` numbers the sources, and what other holdouts call
+    a seed is the source whose rows are the test rows."""
+
+    def _flag(self, seed: int, train_fraction: float | None):
+        return F.col(self.key) != F.lit(int(seed))
+
+
 class PeriodHoldout(Holdout):
     """Holdout by time instead of by chance.
 

@@ -48,17 +48,3 @@ def latest_verdicts(scores: DataFrame, n_prior: str | None = None) -> DataFrame:
 def scored_verdicts(scores: DataFrame) -> DataFrame:
     """Latest verdicts that carry both a score and a label (for evaluation)."""
     return latest_verdicts(scores).where(F.col("score").isNotNull() & F.col("label").isNotNull())
-
-
-def merge_verdict_log(log: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Union a stored verdict log with a new batch, one row per score_id.
-
-    The log holds every distinct verdict (line_id, detector, score_id,
-    scored_at, score, label). Merging the same batch twice gives the same
-    log, so replays are harmless.
-    """
-    new = distinct_verdicts(batch).select(*KEY, "score_id", "scored_at", "score", "label")
-    if log is None:
-        return new
-    both = log.select(*new.columns).unionByName(new)
-    return distinct_verdicts(both).select(*new.columns)

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.operators import curves, parsing, verdicts
+from sieve.operators import calibration, comparison, curves, parsing, verdicts
+from sieve.operators.sinks import release_model
+from sieve.operators.verdict_table import VerdictTable
+from sieve.session import scratch_path, stored_path
 from sieve.sources import tables
 
 G = ["detector"]
@@ -136,8 +139,30 @@ def _scored(spark: SparkSession, base: str) -> DataFrame:
     return verdicts.scored_verdicts(tables.detector_scores(spark, base))
 
 
-def detector_latest_verdicts(spark: SparkSession, base: str) -> DataFrame:
-    return verdicts.latest_verdicts(tables.detector_scores(spark, base))
+def detector_latest_verdicts(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Merge the delivered scores into the verdict table at ``table_path`` and list
+    each detector's latest verdict per line. Without a path, a new table is made
+    below the checkpoint folder."""
+    table = VerdictTable(spark, table_path or scratch_path(spark, "verdict-table"))
+    table.merge(tables.detector_scores(spark, base))
+    return table.latest()
+
+
+def detector_pair_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Each two detectors' AUCs on the lines both have scored, and how far their
+    difference could be chance."""
+    return comparison.compare_pairs(_scored(spark, base))
+
+
+def combined_line_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """One calibrated chance per line that it is normal, from all its detectors.
+
+    The calibrations are released below ``stored_path(spark, base,
+    "calibrations")`` for scoring later verdicts."""
+    latest = verdicts.latest_verdicts(tables.detector_scores(spark, base))
+    model, about = calibration.fit_calibrations(latest)
+    release_model(spark, model, about, stored_path(spark, base, "calibrations"))
+    return calibration.combined_by_line(calibration.calibrated(latest, model, about.first()["detectors"]))
 
 
 def detector_roc_curve(spark: SparkSession, base: str) -> DataFrame:

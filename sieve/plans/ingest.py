@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions.lines import DEFAULT_WIDTH
-from sieve.operators import deliveries, parsing, profiling
+from sieve.operators import deliveries, parsing, patterns, profiling
 from sieve.operators.sinks import write_table
 from sieve.plans.context import annotated_conn_lines, catalog_names, valid_conn_lines
 from sieve.sources import landing, tables
@@ -208,6 +208,13 @@ def anomaly_share_by_service(spark: SparkSession, base: str) -> DataFrame:
     return profiling.share_by_feature_code(valid_conn_lines(spark, base), 2, "service_code")
 
 
+def anomaly_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """Sets of codes and flags that at least 1% of the anomalies have together, and
+    how many lines of either label do: what filter rules can be written from."""
+    lines = patterns.line_items(valid_conn_lines(spark, base), tables.feature_catalog(spark, base))
+    return patterns.frequent_patterns(lines)
+
+
 def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
     lines = tables.conn_lines(spark, base).select("file_name", "arrived_at", "sensor_id",
                                                   "line_no", "value")
@@ -258,5 +265,5 @@ __all__ = [
     "reject_summary_by_file", "infer_feature_width", "split_line_tokens", "encode_class_label",
     "class_token_inventory", "class_balance_by_sensor", "feature_stats",
     "feature_quantiles_approx", "distinct_records_approx", "anomaly_share_by_service",
-    "redelivered_files", "late_file_report", "load_landing_files",
+    "anomaly_patterns", "redelivered_files", "late_file_report", "load_landing_files",
 ]

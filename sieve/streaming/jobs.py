@@ -24,12 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sieve.functions import slots
 from sieve.functions.lines import DEFAULT_WIDTH
-from sieve.operators import parsing, verdicts
+from sieve.operators import parsing
 from sieve.operators.models import named_columns
 from sieve.operators.sinks import write_partitions
+from sieve.operators.verdict_table import VerdictTable
 
 BATCH = "_batch"
-VERDICT = ["line_id", "detector", "score_id", "scored_at", "score", "label"]
 
 
 def landing_stream(spark: SparkSession, path: str, schema, max_files: int = 10) -> DataFrame:
@@ -127,27 +127,20 @@ def slot_counts_table(spark: SparkSession, updates_path: str) -> DataFrame:
 
 # -- latest verdicts ----------------------------------------------------------
 
-def latest_verdicts_stream(scores: DataFrame, log_path: str, checkpoint: str,
+def latest_verdicts_stream(scores: DataFrame, table_path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Append verdicts to a log as they land, each batch under its own id.
+    """Merge verdicts into the table at ``table_path`` as they land.
 
-    A batch costs what it holds, whatever the log has already, and a stop can
-    only leave the running batch incomplete, which a restart replaces.
+    A batch rewrites only the slices of lines it is about. One that is replayed
+    after a stop changes nothing (see ``VerdictTable``).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(verdicts.distinct_verdicts(batch).select(*VERDICT), log_path, batch_id)
+        VerdictTable(batch.sparkSession, table_path).merge(batch)
 
     return (scores.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def latest_table(spark: SparkSession, log_path: str) -> DataFrame:
-    """The latest verdict per line and detector in the log; a verdict delivered
-    again counts once."""
-    log = verdicts.distinct_verdicts(spark.read.parquet(log_path).select(*VERDICT))
-    return verdicts.latest_verdicts(log.withColumn("_n", F.lit(1)), n_prior="_n").select(*verdicts.LATEST_COLUMNS)
-
-
 # -- scoring with a saved model ---------------------------------------------
 
 def score_stream(lines: DataFrame, model_path: str, names: list[str], out_path: str,

@@ -85,8 +85,9 @@ def test_parse_stream_resumes_without_loss_or_duplicates(spark):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
-def test_verdict_log_survives_replays(spark):
+def test_verdict_table_survives_replays(spark):
     from sieve.operators import verdicts
+    from sieve.operators.verdict_table import VerdictTable
     work = tempfile.mkdtemp(prefix="verdicts-")
     # made-up verdicts for the test: a repeated delivery, a re-score, nulls
     rows = [(1, 10, "d", "2026-10-01 00:00:00", 0.2, 1.0), (2, 10, "d", "2026-10-02 00:00:00", 0.9, 0.0),
@@ -97,14 +98,14 @@ def test_verdict_log_survives_replays(spark):
         "scored_at", F.to_timestamp_ntz("scored_at"))
     def run(checkpoint):
         jobs.run_to_end(lambda: jobs.latest_verdicts_stream(
-            jobs.landing_stream(spark, f"{work}/land", df.schema, 1), f"{work}/log", checkpoint))
+            jobs.landing_stream(spark, f"{work}/land", df.schema, 1), f"{work}/table", checkpoint))
 
     df.where("score_id <= 2").coalesce(1).write.parquet(f"{work}/land/1")
     run(f"{work}/ck")
     df.coalesce(1).write.parquet(f"{work}/land/2")
     run(f"{work}/ck")  # goes on after the stop
     run(f"{work}/lost")  # a lost checkpoint replays all batches under their old ids
-    got = jobs.latest_table(spark, f"{work}/log")
+    got = VerdictTable(spark, f"{work}/table").latest()
     want = verdicts.latest_verdicts(df)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     r = got.where("line_id = 10").first()
