@@ -1,6 +1,7 @@
 """Licence notices found by a positional index of rare words.
 
-The index holds short notices and names of public licences. Each is looked up by
+The index holds short notices and names of public licences, and every paragraph of
+the whole licence texts in the folder ``licences``. Each is looked up by
 its rarest words, those found in the fewest notices (highest IDF). Where such
 words stand in a text as far apart as in the notice, its place is known; it
 counts once its mandatory phrases are found there.
@@ -8,8 +9,11 @@ counts once its mandatory phrases are found there.
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from importlib.resources import files
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +25,7 @@ from sieve.llm.common import slices, table
 class Notice(NamedTuple):
     label: str
     text: str
-    #: Phrases that must stand in the notice's place; the whole text if none.
+    #: Phrases that must stand in the notice's place; if none, its rarest one.
     mandatory: tuple[str, ...] = ()
 
 
@@ -81,6 +85,26 @@ NOTICES = (
            "the original software", ("altered source versions must be plainly marked as such",)),
 )
 
+#: Shorter paragraphs of a licence, such as headings, say too little.
+PARAGRAPH_WORDS = 20
+#: Words of the phrase that a notice without mandatory phrases is verified by.
+KEY_WORDS = 8
+
+
+@lru_cache(maxsize=1)
+def paragraphs() -> tuple[Notice, ...]:
+    """The paragraphs of all licence texts, labelled by the first part of the file's
+    name. What several licences have in common is a notice of each of them."""
+    found = {}
+    for file in sorted(files("sieve.llm").joinpath("licences").iterdir(), key=lambda f: f.name):
+        label = file.name.split("-")[0]
+        for text in re.split(r"\n\s*\n", file.read_text("utf-8")):
+            words = words_of(text)
+            if len(words) >= PARAGRAPH_WORDS:
+                found.setdefault((label, *words), Notice(label, text))
+    return tuple(found.values())
+
+
 #: Bytes of a word map to themselves, capitals to small letters, others to a space.
 _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                   for b in range(256))
@@ -103,8 +127,9 @@ class RareWordIndex:
     def __init__(self, notices: tuple[Notice, ...], anchors: int = 3) -> None:
         self.notices = notices
         self.words = [words_of(n.text) for n in notices]
-        self.mandatory = [[words_of(p) for p in n.mandatory] or [w] for n, w in zip(notices, self.words, strict=True)]
         spread = Counter(w for words in self.words for w in set(words))
+        self.mandatory = [[words_of(p) for p in n.mandatory] or [_rarest_phrase(w, spread)]
+                          for n, w in zip(notices, self.words, strict=True)]
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         self.needed = []
         for i, words in enumerate(self.words):
@@ -142,6 +167,13 @@ class RareWordIndex:
                 yield Match(notice, max(0, first), shared / len(own))
 
 
+def _rarest_phrase(words: list[bytes], spread: Counter[bytes]) -> list[bytes]:
+    """The ``KEY_WORDS`` words in a row that are found in the fewest notices."""
+    starts = range(max(1, len(words) - KEY_WORDS + 1))
+    best = max(starts, key=lambda i: sum(1 / spread[w] for w in set(words[i:i + KEY_WORDS])))
+    return words[best:best + KEY_WORDS]
+
+
 def _within(phrase: list[bytes], words: list[bytes]) -> bool:
     n = len(phrase)
     return any(words[i:i + n] == phrase for i, w in enumerate(words) if w == phrase[0])
@@ -152,18 +184,19 @@ SCHEMA = ("n_words long, matches array<struct<label: string, notice: int, named:
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  names: tuple[Notice, ...] = NAMES, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
+                  names: tuple[Notice, ...] = NAMES, notices: tuple[Notice, ...] | None = None) -> DataFrame:
     """Find every licence name and notice in whole texts.
 
     Returns a row per input row: ``id_col``, ``n_words`` and ``matches`` with
     the ``label``, the position of the notice in ``names + notices``, whether it
     is one of ``names``, its first word (from 0) and the share of its words
-    found there. A null or empty text has no words and no matches. Repeated rows
+    found there. Without ``notices``, all those of the module and the paragraphs of
+    whole licences are looked for. A null or empty text has no words and no matches. Repeated rows
     are searched alike; other columns are ignored.
     """
     source = docs.select(id_col, text_col)
     schema = f"`{id_col}` {source.schema[0].dataType.simpleString()}, {SCHEMA}"
-    index = RareWordIndex((*names, *notices))
+    index = RareWordIndex((*names, *((*NOTICES, *paragraphs()) if notices is None else notices)))
     n_names = len(names)
     kind = pa.list_(pa.struct([("label", pa.string()), ("notice", pa.int32()), ("named", pa.bool_()),
                                ("start", pa.int64()), ("score", pa.float64())]))

@@ -3,7 +3,8 @@
 A public vocabulary tells unusual text by how it falls to pieces. Encoded
 binaries and keyboard noise give few characters per token, text outside the
 vocabulary falls back to single bytes, and repetition lowers the entropy of the
-tokens. What is usual differs between scripts, so each script has its own band.
+tokens. Text torn apart by signs has many tokens that are nothing but signs; those
+beside a number, as in prices and percentages, are part of prose. What is usual differs between scripts, so each script has its own band.
 Within Latin script it differs by how many letters bear diacritics, since few of
 these have tokens of their own. Random letters fall into tokens much like prose in
 a rare language, but unlike any prose they use all letters about equally often.
@@ -37,6 +38,7 @@ class Band(NamedTuple):
     max_byte_share: float
     min_entropy: float
     min_letter_match: float = 0.0  # chance that two letters of the text are the same
+    max_sign_share: float = 0.1  # share of tokens that are signs and not beside a number
 
 
 #: Wide bands for a 32,000-piece vocabulary of mostly European text; running
@@ -77,15 +79,26 @@ BLOCKS = [
 
 SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
           " base_failed boolean, kept boolean, script string, chars_per_token double,"
-          " byte_share double, token_entropy double")
+          " byte_share double, token_entropy double, sign_share double")
 
 
 @lru_cache(maxsize=2)
 def _vocabulary(path: str):
+    """The model, and which of its tokens are bytes, signs and numbers."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    return model, np.array([model.is_byte(i) for i in range(model.get_piece_size())])
+    pieces = [model.id_to_piece(i).lstrip("\u2581") for i in range(model.get_piece_size())]
+    return (model, np.array([model.is_byte(i) for i in range(len(pieces))]),
+            np.array([bool(p) and not p.strip(SYMBOLS) for p in pieces]), np.array([p.isdigit() for p in pieces]))
+
+
+def sign_share(signs: np.ndarray, numbers: np.ndarray) -> float:
+    """The share of tokens that are signs and have no number beside them."""
+    beside = np.zeros(len(signs), dtype=bool)
+    beside[1:] = numbers[:-1]
+    beside[:-1] |= numbers[1:]
+    return float((signs & ~beside).mean())
 
 
 def main_script(text: str) -> str:
@@ -150,9 +163,9 @@ def judge(text: str, path: str) -> tuple:
     n = len(words)
     repeats = repeated_words(words)
     failed = n < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n
-    script, chars, share, entropy, good = None, None, None, None, False
+    script, chars, share, entropy, torn, good = None, None, None, None, None, False
     if n:
-        model, is_byte = _vocabulary(path)
+        model, is_byte, is_sign, is_number = _vocabulary(path)
         ids = np.array(model.encode(text.replace("\n", " ")), dtype=np.int32)
         script = main_script(text)
         if len(ids):
@@ -160,13 +173,14 @@ def judge(text: str, path: str) -> tuple:
             part = counts[counts > 0] / len(ids)
             chars, share = len(text) / len(ids), float(is_byte[ids].mean())
             entropy = float(-(part * np.log2(part)).sum())
+            torn = sign_share(is_sign[ids], is_number[ids])
             name, match = latin_letters(text) if script == "latin" else (script, 1.0)
             band = BANDS[name]
             good = (band.min_chars_per_token <= chars <= band.max_chars_per_token
                     and share <= band.max_byte_share and entropy >= band.min_entropy
-                    and match >= band.min_letter_match)
+                    and match >= band.min_letter_match and torn <= band.max_sign_share)
     return (n, len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            repeated_lines(text), repeats, failed, good and not failed, script, chars, share, entropy)
+            repeated_lines(text), repeats, failed, good and not failed, script, chars, share, entropy, torn)
 
 
 def quality(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id",
@@ -190,7 +204,7 @@ def quality(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_i
     schema = f"`{id_col}` {id_type}, {SCHEMA}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.string()] + [pa.float64()] * 3
+        types = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.string()] + [pa.float64()] * 4
         names = [part.split()[0] for part in SCHEMA.split(",")]
         for batch in slices(batches):
             rows = [judge(text or "", path) for text in batch.column(1).to_pylist()]

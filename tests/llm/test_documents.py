@@ -250,6 +250,24 @@ def test_clean_prose_in_latin_script_is_kept(text):
     assert text.isascii() or not token_quality.judge(misread, vocabulary)[6]
 
 
+@pytest.mark.parametrize("signs", ["&&&", "***", " |", "$$$ ###", "%"])
+def test_text_torn_apart_by_signs_is_rejected(signs):
+    # made-up prose with signs after every word, and with prices and other figures
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    words = ("Rivers bend because the water on the outside of a curve runs faster than elsewhere and wears the bank, above "
+             "all in spring, when the snow melts in the hills. On the inside it runs slower and leaves sand and gravel, so "
+             "the bend grows over the years until the river breaks through and leaves a small lake behind.").split()
+    assert token_quality.judge(" ".join(words), vocabulary)[6]
+    assert token_quality.judge(" ".join(words) + " Profits rose by 5% to $3 million, or $12 a share. # * R&D", vocabulary)[6]
+    assert not token_quality.judge(" ".join(w + signs for w in words), vocabulary)[6]
+
+
+def test_token_bands_part_good_from_poor_documents(spark, sf001):
+    judged = token_quality.token_quality(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
+    passed = judged.where("not base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
+    assert {r[0]: r[1] for r in passed} == {0: 0.0, 1: 1.0}
+
+
 @pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "aăâbcdđeêghiklmnoôơpqrstuưvxyáàảãạấầẩẫậéèẻẽẹếềểễệ"])
 def test_random_letters_are_rejected(letters):
     rng = random.Random(3)
@@ -281,6 +299,32 @@ def test_more_licences_and_later_parts(label, text):
     assert {index.notices[m.notice].label for m in index.find(licence_scan.words_of(text))} == {label}
 
 
+def test_every_licence_is_known_by_any_of_its_paragraphs():
+    index = licence_scan.RareWordIndex((*licence_scan.NAMES, *licence_scan.NOTICES, *licence_scan.paragraphs()))
+    for notice in licence_scan.paragraphs():
+        text = licence_scan.words_of(f"some words before {notice.text} and after")
+        assert notice.label in {index.notices[m.notice].label for m in index.find(text)}
+    # made-up prose about licences and the law
+    prose = ("The court held that the software was used without permission, and that the licence did not cover copies made "
+             "for any purpose other than research. The author may distribute the work, but no warranty is given, and "
+             "the terms and conditions of the contract apply to all copies. You can read the source code free of charge.")
+    assert not index.find(licence_scan.words_of(prose))
+
+
+def test_base_places_equal_a_plain_search(spark, sf001):
+    phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    for r in licence_scan.licence_scan(spark, sf001).collect():
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), texts[r["doc_id"]] or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+        places = sorted((i, label) for phrase, label in phrases.items() for i in range(len(words))
+                        if words[i:i + len(phrase.split())] == phrase.split())
+        at = [i for i, _ in places]
+        assert tuple(r)[1:6] == (len(words), len(at), min(at, default=None), max(at, default=None),
+                                 ",".join(sorted({label for _, label in places})))
+        assert {label for _, label in places} <= set(r["labels"].split(",")) and 0 <= r["score"] <= 1
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id = -1")
     for result in (exact_dedup.duplicate_groups(none), jaccard_join.near_duplicates(none), mixing.mix(none),
