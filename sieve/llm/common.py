@@ -41,6 +41,20 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SMALL_ROWS else df
 
 
+def lookup(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``facts``, which has one row per ``key``, to ``rows``, a stored table.
+
+    A key that holds many rows isn't gathered in one task: its facts are sent to
+    every executor. Such keys hold more than a ``SMALL_ROWS``th of all rows each,
+    so there can't be more than ``SMALL_ROWS`` of them, however large the table.
+    """
+    many = max(1000, rows.count() // SMALL_ROWS)
+    often = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > many).select(key)
+    often = pinned(often.join(facts, key, how), "frequent-keys")
+    rest = rows.join(F.broadcast(often.select(key)), key, "left_anti").join(facts, key, how)
+    return rows.join(F.broadcast(often), key).unionByName(rest)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into pieces of at most ``rows`` rows, so that what a
     Python worker builds from a piece stays small."""

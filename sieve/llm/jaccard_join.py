@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sieve.llm.common import pinned, slices, small, table
+from sieve.llm.common import lookup, pinned, slices, small, table
 
 WORDS = 5
 PERCENT = 75
@@ -258,7 +258,7 @@ def components(edges: DataFrame) -> DataFrame:
         if large:
             ends = ends.union(ends.select("b", "a"))
         least = pinned(ends.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "least")
-        hung = ends.join(least, "a")
+        hung = lookup(ends, least, "a")
         if large:
             hung = hung.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         else:
@@ -439,10 +439,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     surveyed = pinned(survey(docs, words), "survey")
     points = surveyed.where("count is null").select("doc_id", "n_shingles", "node")
     groups = links(docs, surveyed, words, percent)
-    placed = points.where("node is not null").join(groups, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
+    placed = pinned(lookup(points.where("node is not null"), groups, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("root", "node").alias("root")), "placed")
     names = pinned(placed.groupBy("root").agg(F.min("doc_id").alias("component_id")), "names")
-    return placed.join(names, "root").select("doc_id", "n_shingles", "component_id").union(
+    return lookup(placed, names, "root").select("doc_id", "n_shingles", "component_id").union(
         points.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sieve.llm import (
     exact_dedup, harmonic_packing, jaccard_join, licence_scan, merkle_manifest, mixing, packing, token_quality)
+from sieve.llm.common import lookup
 
 SCHEMA = "doc_id long, text string, source string, n_words string, node string, row string"
 WORDS = [f"w{i}" for i in range(60)]
@@ -77,6 +78,14 @@ def test_near_duplicates(spark, docs):
     assert got == components(own + rows)
 
 
+def test_frequent_keys_are_joined_like_others(spark):
+    rows = spark.range(5000).selectExpr("if(id < 3000, 7, if(id < 4000, null, id)) as k", "id as v")
+    facts = spark.createDataFrame([(7, "a"), (4500, "b"), (9999, "c")], "k long, f string")
+    for how in ("inner", "left"):
+        got, want = lookup(rows, facts, "k", how), rows.join(facts, "k", how)
+        assert got.exceptAll(want).count() == 0 and got.count() == want.count()
+
+
 def test_source_mix(docs):
     rows = mixing.mix(docs).collect()
     assert sorted(map(tuple, rows), key=repr) == sorted(map(tuple, mixing.mix(docs.repartition(5)).collect()), key=repr)
