@@ -189,13 +189,14 @@ class Metric:
     """Distances between nodes, from the texts of documents that have them."""
 
     def __init__(self, docs: DataFrame, points: DataFrame, words: int) -> None:
-        self.docs, self.points, self.words = docs.select("doc_id", "text"), points, words
+        self.docs, self.words = docs.select("doc_id", "text"), words
+        #: One document for each node; copies are combined before they are shuffled.
+        self.owners = pinned(points.groupBy("node").agg(F.min("doc_id").alias("id")), "owners")
 
     def _texts(self, nodes: DataFrame) -> DataFrame:
         """``node``, ``text``: one text for each of ``nodes``. Texts take less
         room than their sets when they are sent to meet each other."""
-        ids = small(pinned(self.points.join(nodes, "node", "left_semi").groupBy("node").agg(
-            F.min("doc_id").alias("id")).select("id").distinct(), "ids"))
+        ids = small(pinned(self.owners.join(nodes, "node", "left_semi").select("id").distinct(), "ids"))
         words = self.words
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
