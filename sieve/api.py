@@ -41,11 +41,11 @@ def load_labeled_table(spark: SparkSession, path: str, zero_class: str = DEFAULT
 
     Valid rows are ``line_key, label, features``; ``line_key`` is
     ``<file>#<line_no>``. Without ``width``, the most common feature count of
-    the non-blank lines is used (one small aggregate).
+    the non-blank lines is used (one small aggregate); input without any is refused.
     """
     lines = keyed_lines(spark, path)
     if width is None:
-        width = int(parsing.infer_width(lines).first()["width"])
+        width = parsing.common_width(lines)
     return parsing.parse_lines(lines, width, zero_class, mode, keep=(KEY,))
 
 

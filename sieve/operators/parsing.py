@@ -18,6 +18,10 @@ class InvalidLineError(ValueError):
     """Raised in strict mode when the input holds a line the loader rejects."""
 
 
+class EmptyInputError(ValueError):
+    """Raised where the number of features is to be found and no line has any."""
+
+
 def annotate_lines(df: DataFrame, width: int = L.DEFAULT_WIDTH,
                    zero_class: str = L.DEFAULT_ZERO_CLASS) -> DataFrame:
     """Add ``_toks, class_token, label, reason, features`` to every line.
@@ -113,6 +117,14 @@ def infer_width(df: DataFrame) -> DataFrame:
     )
 
 
+def common_width(df: DataFrame) -> int:
+    """The most common number of features, for a table that has lines."""
+    width = infer_width(df).first()["width"]
+    if width is None:
+        raise EmptyInputError("the input holds no lines, or blank ones only; give the width to accept that")
+    return int(width)
+
+
 def feature_long_form(valid: DataFrame, key: str = "line_id") -> DataFrame:
     """One row per valid line and position: ``key, pos, value``."""
     return valid.select(key, F.posexplode("features").alias("pos", "value")).select(

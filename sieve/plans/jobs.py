@@ -25,7 +25,7 @@ from sieve.functions.split import train_cut
 from sieve.operators import curves, models, parsing
 from sieve.operators.holdout import SEEDS, Holdout, with_result_line
 from sieve.operators.models import LogRegParams, TreeParams
-from sieve.operators.sinks import write_result_lines, write_table
+from sieve.operators.sinks import set_aside, write_result_lines, write_table
 from sieve.sources.landing import read_landing_text
 
 KEY = "line_key"
@@ -99,16 +99,19 @@ def write_logreg_report(spark: SparkSession, h: Holdout, seeds: Sequence[int],
 
 
 def _load(spark: SparkSession, spec: JobSpec) -> tuple[int, DataFrame]:
-    """The width and all lines, parsed, with rejected ones in the quarantine."""
+    """The width and all lines, parsed once and set aside, with rejected ones in
+    the quarantine. Without a width, the text is read once more to find it."""
     lines = keyed_lines(spark, spec.landing_path)
-    width = spec.width or int(parsing.infer_width(lines).first()["width"])
-    if not spec.quarantine_path:
-        parsing.parse_lines(lines, width, spec.zero_class, "strict", keep=(KEY,))
-    ann = parsing.annotate_lines(lines, width, spec.zero_class)
+    width = spec.width or parsing.common_width(lines)
+    parsed = set_aside(parsing.annotate_lines(lines, width, spec.zero_class).select(
+        "file_name", "line_no", "arrived_at", KEY, "reason", "label", "features",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")), "parsed-lines")
+    rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "arrived_at", "reason", "value")
     if spec.quarantine_path:
-        write_table(ann.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "arrived_at", "reason", "value"), spec.quarantine_path)
-    return width, ann
+        write_table(rejected, spec.quarantine_path)
+    elif first := rejected.limit(1).collect():
+        raise parsing.InvalidLineError(f"invalid line: {first[0].asDict()}")
+    return width, parsed
 
 
 def run_holdout_job(spark: SparkSession, spec: JobSpec) -> DataFrame:

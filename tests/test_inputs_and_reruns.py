@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sieve import api
 from sieve.operators import curves, sinks
-from sieve.operators.parsing import InvalidLineError, annotate_lines
+from sieve.operators.parsing import EmptyInputError, InvalidLineError, annotate_lines
 from sieve.plans import context, jobs
 
 
@@ -45,6 +45,17 @@ def test_a_bad_line_stops_the_job_without_a_quarantine(spark, folder):
         jobs.run_tree_job(spark, folder, tempfile.mkdtemp() + "/r", seeds=[0])
 
 
+@pytest.mark.parametrize("text", ["", "\n  \n"])
+def test_input_without_lines_is_refused_clearly(spark, text):
+    root = tempfile.mkdtemp(prefix="no-lines-")
+    with open(os.path.join(root, "empty"), "w") as f:
+        f.write(text)
+    with pytest.raises(EmptyInputError):
+        api.load_labeled_table(spark, root)
+    with pytest.raises(EmptyInputError):
+        jobs.run_tree_job(spark, root, tempfile.mkdtemp() + "/r")
+
+
 def test_holdout_takes_vectors_without_a_key(spark, folder):
     valid, _ = api.load_labeled_table(spark, folder)
     table = valid.select("label", array_to_vector("features").alias("features"))

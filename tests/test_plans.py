@@ -39,6 +39,12 @@ def test_parse_reads_only_needed_columns(spark, sf0001):
     assert scan and all("sensor_id" not in ln and "file_name" not in ln for ln in scan)
 
 
+def test_a_line_is_split_and_checked_once(spark, sf0001):
+    plan = ingest.parse_labeled_lines(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # the second pattern is met by rejected lines only
+    assert plan.count("split(") == 1 and plan.count("RLIKE(") == 2 and plan.count("try_cast(") == 1
+
+
 def test_curve_windows_are_partitioned(spark, sf0001):
     text = plan_text(detectors.detector_roc_curve(spark, sf0001))
     windows = [ln for ln in text.splitlines() if "windowspecdefinition(" in ln]
