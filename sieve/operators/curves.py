@@ -31,6 +31,9 @@ from sieve.session import checkpoint_root
 SCORE = "score"
 LABEL = "label"
 
+#: A table of at most this many rows may be sent to every executor.
+SMALL_ROWS = 200_000
+
 
 def score_label_counts(df: DataFrame, group_cols: list[str], score: str = SCORE,
                        label: str = LABEL) -> DataFrame:
@@ -166,19 +169,23 @@ def area_under_roc(df: DataFrame, group_cols: list[str], score: str = SCORE,
 def best_threshold(curve: DataFrame, group_cols: list[str]) -> DataFrame:
     """Per group: the highest threshold reaching the maximum F1, the maximum,
     and how many thresholds reach it."""
-    mx = curve.groupBy(*group_cols).agg(F.max("f_measure").alias("max_f_measure"))
-    tied = curve.join(mx, group_cols).where(F.col("f_measure") == F.col("max_f_measure"))
-    return tied.groupBy(*group_cols).agg(
-        F.max("threshold").alias("threshold"),
-        F.first("max_f_measure").alias("max_f_measure"),
-        F.count(F.lit(1)).cast("bigint").alias("n_at_max"),
-    )
+    # thresholds of equal F1 are combined first, so the curve is read once and not joined
+    tied = curve.groupBy(*group_cols, "f_measure").agg(
+        F.max("threshold").alias("threshold"), F.count(F.lit(1)).cast("bigint").alias("n"))
+    return tied.groupBy(*group_cols).agg(F.max(F.struct("f_measure", "threshold", "n")).alias("best")).select(
+        *group_cols, "best.threshold", F.col("best.f_measure").alias("max_f_measure"),
+        F.col("best.n").alias("n_at_max"))
 
 
 def max_f_rows(curve: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Every curve point whose F1 equals its group's maximum exactly."""
-    mx = curve.groupBy(*group_cols).agg(F.max("f_measure").alias("_mx"))
-    return (curve.join(mx, group_cols).where(F.col("f_measure") == F.col("_mx"))
+    """Every curve point whose F1 equals its group's maximum exactly.
+
+    The maxima, one row per group, are stored first. Up to ``SMALL_ROWS`` of them
+    are sent to every executor, so the curve stays where it is.
+    """
+    checkpoint_root(curve.sparkSession)
+    mx = curve.groupBy(*group_cols).agg(F.max("f_measure").alias("_mx")).checkpoint()
+    return (curve.join(F.broadcast(mx) if mx.count() <= SMALL_ROWS else mx, group_cols).where(F.col("f_measure") == F.col("_mx"))
             .select(*group_cols, "threshold", "f_measure"))
 
 
