@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +44,10 @@ def test_large_tables_are_fit_one_model_at_a_time(rows, fits, monkeypatch):
     h.fit_all(h.tree, range(4))
     assert fits == [1, 1, 1, 1]
     assert not h.data.storageLevel.useMemory
+
+
+def test_threads_that_need_the_same_model_share_one_fit(rows, fits):
+    h = holdout.Holdout(rows, "key")
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(h.tree, [3] * 4))
+    assert len(fits) == 1 and len(set(map(id, found))) == 1
