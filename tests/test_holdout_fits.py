@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from sieve.functions.split import is_train
 from sieve.operators import holdout
 
 
@@ -51,3 +52,14 @@ def test_threads_that_need_the_same_model_share_one_fit(rows, fits):
     with ThreadPoolExecutor(4) as pool:
         found = list(pool.map(h.tree, [3] * 4))
     assert len(fits) == 1 and len(set(map(id, found))) == 1
+
+
+def test_splits_are_read_from_the_stored_rows(rows, capsys):
+    h = holdout.Holdout(rows, "key")
+    for seed in (0, 9, 12):  # the last one's buckets are not stored
+        for part, flag in ((h.train(seed, 0.6), is_train(F.col("key"), seed, 0.6)),
+                           (h.test(seed, 0.6), ~is_train(F.col("key"), seed, 0.6))):
+            assert part.columns == ["key", "label", "features"]
+            assert {r["key"] for r in part.collect()} == {r["key"] for r in rows.where(flag).collect()}
+    h.train(0).explain()
+    assert "md5" not in capsys.readouterr().out
