@@ -63,3 +63,21 @@ def test_splits_are_read_from_the_stored_rows(rows, capsys):
             assert {r["key"] for r in part.collect()} == {r["key"] for r in rows.where(flag).collect()}
     h.train(0).explain()
     assert "md5" not in capsys.readouterr().out
+
+
+def test_rows_are_read_once_for_all_seeds(rows, capsys):
+    h = holdout.Holdout(rows, "key")
+    found = h.tree_results(range(4))
+    found.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    for r in found.collect():
+        own = h.tree_predictions(r["seed"]).collect()
+        assert (r["n"], r["n_correct"]) == (len(own), sum(x["prediction"] == x["label"] for x in own))
+
+
+def test_more_seeds_than_a_pass_takes_are_all_judged(rows, monkeypatch):
+    monkeypatch.setattr(holdout, "SEEDS_A_PASS", 2)
+    h = holdout.Holdout(rows, "key")
+    scored = h.judged(range(5), "train", logreg=holdout.LogRegParams())
+    assert {r["seed"]: r["count"] for r in scored.groupBy("seed").count().collect()} == {
+        s: h.train(s).count() for s in range(5)}
