@@ -9,14 +9,18 @@ explosion), then unpivoted to one row per seed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sieve.functions.split import is_train
 
 SEEDS = tuple(range(10))
 
+#: So many seeds' flags fit into one number.
+MASK_BITS = 60
+
 
 def hash_split(df: DataFrame, key: str, seed: int, train_fraction: float = 0.7
                ) -> tuple[DataFrame, DataFrame]:
@@ -72,23 +76,26 @@ def holdout_overlap(valid: DataFrame, key: str, seeds: Sequence[int] = SEEDS,
     and test rows whose features occur in training only under the other label.
 
     Rows are grouped once by their exact feature vector (map-side combined,
-    so repeated flood records collapse early); per-seed flags are aggregated
-    in the same pass.
+    so repeated flood records collapse early). A task holds the sums of every
+    record it meets, so the seeds whose training rows have the record are the bits
+    of one number per label and ``MASK_BITS`` seeds.
     """
     y = F.col("label")
-    aggs = []
-    for s in seeds:
-        tr = is_train(F.col(key), s, train_fraction)
-        aggs += [
-            F.count(F.when(~tr & (y == 0.0), 1)).alias(f"t0_{s}"),
-            F.count(F.when(~tr & (y == 1.0), 1)).alias(f"t1_{s}"),
-            F.max(F.when(tr & (y == 0.0), 1).otherwise(0)).alias(f"h0_{s}"),
-            F.max(F.when(tr & (y == 1.0), 1).otherwise(0)).alias(f"h1_{s}"),
-        ]
-    per_record = valid.groupBy("features").agg(*aggs)
+    place = {s: (f"_mask_{i // MASK_BITS}", F.lit(1 << i % MASK_BITS).cast("bigint")) for i, s in enumerate(seeds)}
+    masks = sorted({m for m, _ in place.values()})
+    flagged = valid.where(F.col(key).isNotNull()).select("features", "label", *[
+        reduce(Column.bitwiseOR, [F.when(is_train(F.col(key), s, train_fraction), bit).otherwise(F.lit(0).cast("bigint"))
+                                  for s, (own, bit) in place.items() if own == m]).alias(m) for m in masks])
+    aggs = [F.bit_or(F.when(y == label, F.col(m))).alias(f"{m}_{k}") for m in masks for k, label in enumerate((0.0, 1.0))]
+    for s, (m, bit) in place.items():
+        test = F.col(m).bitwiseAND(bit) == 0
+        aggs += [F.count_if(test & (y == 0.0)).alias(f"t0_{s}"), F.count_if(test & (y == 1.0)).alias(f"t1_{s}")]
+    per_record = flagged.groupBy("features").agg(*aggs)
     totals = []
     for s in seeds:
-        t0, t1, h0, h1 = (F.col(f"{p}_{s}") for p in ("t0", "t1", "h0", "h1"))
+        t0, t1 = F.col(f"t0_{s}"), F.col(f"t1_{s}")
+        m, bit = place[s]
+        h0, h1 = (F.when(F.col(f"{m}_{k}").bitwiseAND(bit) != 0, 1).otherwise(0) for k in (0, 1))
         totals += [
             F.sum(t0 + t1).cast("bigint").alias(f"n_test_{s}"),
             F.sum(t0 * h0 + t1 * h1).cast("bigint").alias(f"n_test_seen_{s}"),

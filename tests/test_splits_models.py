@@ -146,3 +146,19 @@ def test_console_report_roc_matches_training_roc(spark, sf0001):
     pts = logreg.roc_preview(spark, sf0001).orderBy("rank").collect()
     assert roc == [f"{r['fpr']!r}, {r['tpr']!r}" for r in pts][:len(roc)]
     assert rep.where("section = 'test_error'").count() == 20
+
+
+def test_overlap_keeps_one_flag_number_per_label_for_many_seeds(spark, capsys):
+    rows = spark.range(40).select(
+        "id", (F.col("id") % 2).cast("double").alias("label"), F.array((F.col("id") % 5).cast("double")).alias("features"))
+    seeds = range(62)  # two more than fit into one number
+    found = sampling.holdout_overlap(rows, "id", seeds)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "bit_or(" in plan and "max(" not in plan
+    for r in found.where("seed in (0, 59, 60, 61)").collect():
+        train, test = (x.collect() for x in sampling.hash_split(rows, "id", r["seed"]))
+        known = {(x["label"], x["features"][0]) for x in train}
+        own = [((x["label"], x["features"][0]) in known, (1 - x["label"], x["features"][0]) in known) for x in test]
+        assert (r["n_test"], r["n_test_seen"], r["n_test_seen_other_label"]) == (
+            len(own), sum(a for a, _ in own), sum(b and not a for a, b in own))
