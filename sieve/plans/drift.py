@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.operators import drift, verdicts
-from sieve.plans.context import catalog_names, valid_conn_lines
+from sieve.operators.parsing import annotate_lines
+from sieve.plans.context import catalog_names
 from sieve.sources import tables
 
 
@@ -20,10 +21,11 @@ def detector_threshold_drift(spark: SparkSession, base: str) -> DataFrame:
 def feature_drift_by_week(spark: SparkSession, base: str) -> DataFrame:
     """Per feature and week, the distance of the week's values from all earlier
     traffic. A line delivered again counts once, when it first landed."""
-    lines = valid_conn_lines(spark, base, keep=("file_name", "line_no", "value", "arrived_at"))
-    once = lines.groupBy("file_name", "line_no", "value").agg(
-        F.min("arrived_at").alias("arrived_at"), F.first("features").alias("features"))
-    return (drift.feature_drift(once, "arrived_at").join(F.broadcast(catalog_names(spark, base)), "pos")
+    # parsed afterwards, so that grouping needs no sort and holds no features
+    once = tables.conn_lines(spark, base).groupBy("file_name", "line_no", "value").agg(
+        F.min("arrived_at").alias("arrived_at"))
+    valid = annotate_lines(once).where(F.col("reason").isNull()).select("arrived_at", "features")
+    return (drift.feature_drift(valid, "arrived_at").join(F.broadcast(catalog_names(spark, base)), "pos")
             .select("week_start", "pos", "name", "n_before", "n_week", "distance"))
 
 

@@ -59,3 +59,12 @@ def test_lines_delivered_again_count_once(spark, odd):
     last = max(got, key=lambda r: (r["week_start"], r["pos"]))
     lines = reports.valid_conn_lines(spark, odd, keep=("file_name", "line_no", "value"))
     assert last["n_before"] + last["n_week"] == lines.select("file_name", "line_no", "value").distinct().count()
+
+
+def test_deliveries_are_combined_without_a_sort(spark, sf0001, monkeypatch, capsys):
+    seen = []
+    measured = drift.feature_drift
+    monkeypatch.setattr(drift, "feature_drift", lambda rows, at: seen.append(rows) or measured(rows, at))
+    reports.feature_drift_by_week(spark, sf0001)
+    seen[0].explain()
+    assert "SortAggregate" not in capsys.readouterr().out
