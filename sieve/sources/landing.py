@@ -48,7 +48,8 @@ def read_landing_text(spark: SparkSession, path: str, *,
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("file_name", "_block", "_first",
                             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    numbered = raw.join(offsets, ["file_name", "_block"])
+    # one row per split goes to every task, so lines stay where they were read
+    numbered = raw.join(F.broadcast(offsets), ["file_name", "_block"])
     return numbered.select(
         "file_name",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),

@@ -35,6 +35,19 @@ def test_landing_text_line_numbers(spark):
             assert seen[(rel, i)] == v
 
 
+def test_landing_lines_are_numbered_where_they_were_read(spark, tmp_path, capsys):
+    for name in ("a", "b"):
+        (tmp_path / name).write_text("".join(f"{i},normal\n" for i in range(30)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table of unknown size
+    try:
+        lines = read_landing_text(spark, str(tmp_path))
+        lines.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert all(r["value"] == f"{r['line_no'] - 1},normal" for r in lines.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def _lines(n_files: int, per_file: int):
     """Made-up capture lines for the test: some late files, some bad lines."""
     rows, lid = [], 0
