@@ -106,3 +106,10 @@ def test_small_and_sliced_paths_agree(spark, sf001):
     sliced = curves.cumulative_counts(counts, ["detector"], n_slices=5)
     assert small.count() == sliced.count()
     assert small.exceptAll(sliced).count() == 0 and sliced.exceptAll(small).count() == 0
+
+
+def test_reading_a_curve_adds_nothing_up_again(scored, capsys):
+    pts = curves.curve_points(scored, ["g"])
+    pts.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert [(r["tp"], r["fp"]) for r in pts.orderBy("threshold").collect()] == [(2, 2), (1, 2), (1, 1), (1, 0)]
